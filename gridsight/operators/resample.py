@@ -28,7 +28,10 @@ from gridsight.functions.clock import (
 )
 from gridsight.operators.joins import attach_zone
 
-ONE_MINUTE = F.expr("INTERVAL 1 MINUTE")
+
+
+def _minutes(n: int):
+    return F.expr(f"INTERVAL {n} MINUTES")
 
 
 def time_extent(df: DataFrame, keys: tuple[str, ...] = ("area_id",)) -> DataFrame:
@@ -78,7 +81,7 @@ def minute_spine(extent: DataFrame) -> DataFrame:
     """
     days = spine_days(extent).repartition("area_id", "day")
     return days.select(
-        "area_id", F.explode(F.sequence("day_start", F.col("day_end") - ONE_MINUTE, ONE_MINUTE)).alias("ts")
+        "area_id", F.explode(F.sequence("day_start", F.col("day_end") - _minutes(1), _minutes(1))).alias("ts")
     )
 
 
@@ -120,7 +123,7 @@ def bucket_spine(extent: DataFrame, minutes: int = 15) -> DataFrame:
     step = F.expr(f"INTERVAL {minutes} MINUTES")
     days = spine_days(extent).repartition("area_id", "day")
     first = floor_raster("day_start", minutes)
-    last = floor_raster(F.col("day_end") - ONE_MINUTE, minutes)
+    last = floor_raster(F.col("day_end") - _minutes(1), minutes)
     return days.select(
         "area_id", "day_start", "day_end", F.explode(F.sequence(first, last, step)).alias("ts")
     ).dropDuplicates(["area_id", "ts"]).select("area_id", "ts")
@@ -138,7 +141,7 @@ def indicator_features(
     values = minute_values(indicator, extent).where(in_bucket_head("ts", bucket_minutes, head_minutes))
     sums = values.groupBy("area_id", floor_raster("ts", bucket_minutes).alias("ts")).agg(F.sum("indicator").alias("_sum"))
     buckets = bucket_spine(extent, bucket_minutes).join(extent.select("area_id", "spine_start", "spine_end"), "area_id")
-    head_end = F.least(F.col("ts") + F.expr(f"INTERVAL {head_minutes} MINUTES"), F.col("spine_end") - ONE_MINUTE)
+    head_end = F.least(F.col("ts") + F.expr(f"INTERVAL {head_minutes} MINUTES"), F.col("spine_end") - _minutes(1))
     head_start = F.greatest(F.col("ts"), F.col("spine_start"))
     n_head = F.floor((micros(head_end) - micros(head_start)) / MICROS_PER_MINUTE) + 1
     return buckets.join(sums, ["area_id", "ts"], "left").select(
