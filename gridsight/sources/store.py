@@ -24,9 +24,9 @@ def with_day(df: DataFrame) -> DataFrame:
     return df.withColumn(DAY, F.to_date("ts"))
 
 
-def touched_days(updates: DataFrame) -> list:
-    """The day partitions an update touches (one value per day, a small list)."""
-    return [r[DAY] for r in updates.select(DAY).distinct().collect()]
+def touched_days(updates: DataFrame, partition: str = DAY) -> list:
+    """The partitions an update touches (one value per partition, a small list)."""
+    return [r[partition] for r in updates.select(partition).distinct().collect()]
 
 
 def merge_into(
@@ -34,17 +34,18 @@ def merge_into(
     path: str,
     updates: DataFrame,
     merge: Callable[[DataFrame], DataFrame],
+    partition: str = DAY,
 ) -> None:
-    """Merge ``updates`` (with a ``day`` column) into the table at ``path``.
+    """Merge ``updates`` (with the ``partition`` column) into the table at ``path``.
 
     ``merge`` turns the union of the touched partitions and the updates into their new
     content.  Only touched partitions are read and rewritten.
     """
-    days = touched_days(updates)
+    days = touched_days(updates, partition)
     if not days:
         return
     if path_exists(spark, path):
-        existing = spark.read.parquet(path).where(F.col(DAY).isin(days))
+        existing = spark.read.parquet(path).where(F.col(partition).isin(days))
         combined = existing.unionByName(updates.select(*existing.columns))
     else:
         combined = updates
@@ -52,7 +53,7 @@ def merge_into(
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
+        .partitionBy(partition)
         .parquet(path)
     )
 
@@ -75,6 +76,11 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table without its partition column."""
-    return spark.read.parquet(path).drop(DAY)
+def replace_keys(keys: list[str], version: str = "_version") -> Callable[[DataFrame], DataFrame]:
+    """Merge rule: per key, the row of the newest ``version`` replaces older ones."""
+    return latest_per_key(keys, version)
+
+
+def read_table(spark: SparkSession, path: str, drop: tuple[str, ...] = (DAY,)) -> DataFrame:
+    """The stored table without its partition and bookkeeping columns."""
+    return spark.read.parquet(path).drop(*drop)
