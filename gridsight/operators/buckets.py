@@ -108,15 +108,17 @@ def frequency_features(freq: DataFrame, zones: DataFrame) -> DataFrame:
     frequency_q80, frequency_q20, frequency_mean and frequency_std of r.
     """
     from gridsight.functions.clock import local_wall
-    from gridsight.operators.joins import attach_zone
+    from gridsight.operators.joins import area_count, attach_zone, bounded_broadcast
 
     samples = attach_zone(freq, zones).withColumn("_minute", F.minute(local_wall("ts", "tz"))).drop("tz")
-    samples = samples.withColumn("_d", banded_deviation())
-    distinct = samples.distinct()
+    samples = samples.withColumns({"_d": banded_deviation(), "bucket": floor_raster("ts")})
+    # One shuffle clusters readings by (area_id, bucket): the repeat removal and the bucket
+    # aggregate both run on that partitioning; only the tiny profile is exchanged again.
+    distinct = samples.repartition("area_id", "bucket").distinct()
     # The minute-of-hour profile: at most 60 rows per area, pre-aggregated map-side.
     profile = distinct.groupBy("area_id", "_minute").agg(F.avg("_d").alias("_m"))
-    head = distinct.where(in_bucket_head("ts")).withColumn("bucket", floor_raster("ts"))
-    ratio = head.join(profile, ["area_id", "_minute"]).withColumn("_r", eps_ratio("_d", "_m"))
+    head = distinct.where(in_bucket_head("ts"))
+    ratio = head.join(bounded_broadcast(profile, 60 * area_count(zones)), ["area_id", "_minute"]).withColumn("_r", eps_ratio("_d", "_m"))
     return bucket_aggregate(
         ratio,
         F.col("_r"),

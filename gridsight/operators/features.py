@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 from gridsight.operators import calendar, impute, seasonal
 from gridsight.operators.balance import lag_features, sum_components
 from gridsight.operators.buckets import frequency_features
-from gridsight.operators.joins import attach_zone
+from gridsight.operators.joins import area_count, attach_zone
 from gridsight.operators.resample import indicator_features
-from gridsight.schema import lag_column_names
+from gridsight.schema import LAGGED_COLUMNS, lag_column_names
+from gridsight.session import checkpoint
 
 FREQUENCY_FEATURES = ["frequency_q80", "frequency_q20", "frequency_mean", "frequency_std"]
 CALENDAR_FEATURES = ["hour", "minute", "dayofweek"]
@@ -32,27 +33,41 @@ def feature_table(
     zones: DataFrame,
     holidays: list[dt.date] | None = None,
     eps: float = 0.1,
+    cut_lineage: bool = True,
 ) -> DataFrame:
     """Build the model table from current balance rows and the raw frequency and indicator rows.
 
     Statistics (seasonal means, fill values, frequency profiles) come from the given rows
-    only, so a training or test split is processed on its own.
+    only, so a training or test split is processed on its own.  Each profile and fill
+    value is a small aggregate joined back onto its own input; to keep that input from
+    being recomputed (and the plan from doubling at every step) the lagged rows and the
+    joined rows are checkpointed to the shared folder when ``cut_lineage`` is set.
     """
     wide = sum_components(current)
     lagged = lag_features(wide).drop("published_at")
+    if cut_lineage:
+        lagged = checkpoint(lagged)
     with_zone = attach_zone(lagged, zones)
     measures = [c for c in lagged.columns if c not in KEYS]
-    normalized = seasonal.seasonal_normalize_chain(with_zone, measures, eps=eps)
+    normalized = seasonal.seasonal_normalize_chain(with_zone, measures, eps=eps, n_groups=area_count(zones))
     flagged = calendar.holiday_flag(normalized, holidays)
     freq_feat = frequency_features(freq, zones)
     ind_feat = indicator_features(indicator, zones)
     joined = flagged.join(freq_feat, KEYS, "left").join(ind_feat, KEYS, "left")
-    fill = [f.name for f in joined.schema.fields if f.name not in KEYS and isinstance(f.dataType, T.DoubleType)]
+    if cut_lineage:
+        joined = checkpoint(joined)
+    fill = [f.name for f in joined.schema.fields if f.name not in KEYS + ["tz"] and isinstance(f.dataType, T.DoubleType)]
     filled = impute.impute_mean(joined, fill)
     encoded = calendar.temporal_encoding(filled)
-    order = KEYS + [LABEL] + [m for m in measures if m != LABEL and m not in lag_column_names()]
-    order += lag_column_names() + ["holiday"] + FREQUENCY_FEATURES + ["indicator"] + CALENDAR_FEATURES
-    return encoded.select(*order)
+    return encoded.select(*table_columns(current.columns))
+
+
+def table_columns(balance_columns: list[str]) -> list[str]:
+    """The model table's columns, in order, for current balance rows with these columns."""
+    parts = {"wind_offshore", "wind_onshore", "forecast_wind_offshore", "forecast_wind_onshore", "published_at"}
+    lagged_away = set(LAGGED_COLUMNS) - {LABEL}
+    extra = [c for c in balance_columns if c not in KEYS and c not in parts and c not in lagged_away and c != LABEL]
+    return KEYS + [LABEL] + extra + ["forecast_wind"] + lag_column_names() + ["holiday"] + FREQUENCY_FEATURES + ["indicator"] + CALENDAR_FEATURES
 
 
 def feature_names(table: DataFrame) -> list[str]:

@@ -22,3 +22,17 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 def attach_zone(df: DataFrame, zones: DataFrame) -> DataFrame:
     """Add each area's ``tz`` (inner join on area_id; areas without a zone row drop out)."""
     return df.join(checked_broadcast(zones.select("area_id", "tz")), "area_id")
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint ``df`` for broadcast when ``max_rows``, a proven upper bound of its rows, is small.
+
+    Beyond the limit the join shuffles instead (and adaptive execution may still
+    broadcast once the real size is known).
+    """
+    return F.broadcast(df) if max_rows <= BROADCAST_MAX_ROWS else df
+
+
+def area_count(zones: DataFrame) -> int:
+    """Number of areas in the (small, one row per area) zone lookup."""
+    return zones.select("area_id").distinct().count()

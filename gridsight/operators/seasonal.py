@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from gridsight.functions.clock import local_wall
 from gridsight.functions.signal import eps_ratio
+from gridsight.operators.aggregates import chunked_agg
+from gridsight.operators.joins import bounded_broadcast
 
 KEY_FUNCS = {
     "hour": lambda wall: F.hour(wall),
@@ -45,9 +47,7 @@ def seasonal_profile(
     """Per group and key: ``n_rows`` and the mean of each measure (nulls skipped)."""
     kc = seasonal_key_columns(list(keys), tz)
     keyed = df.withColumns(kc)
-    prof = keyed.groupBy(*group, *kc.keys()).agg(
-        F.count(F.lit(1)).alias("n_rows"), *[F.avg(m).alias(m) for m in measures]
-    )
+    prof = chunked_agg(keyed, [*group, *kc.keys()], [F.count(F.lit(1)).alias("n_rows"), *[F.avg(m).alias(m) for m in measures]])
     return prof.withColumnsRenamed({f"_k_{k}": k for k in keys})
 
 
@@ -60,13 +60,20 @@ def normalize_by_profile(
     eps: float = 0.1,
     tz: str = "tz",
     how: str = "inner",
+    profile_rows: int | None = None,
 ) -> DataFrame:
-    """Divide each non-exempt measure by (its profile mean + eps); other columns unchanged."""
+    """Divide each non-exempt measure by (its profile mean + eps); other columns unchanged.
+
+    ``profile_rows`` is a proven upper bound of the profile's rows; within the broadcast
+    limit the profile is broadcast, so the measured rows are never shuffled.
+    """
     kc = seasonal_key_columns(list(keys), tz)
     scaled = [m for m in measures if not is_exempt(m)]
     prof = profile.select(
         *group, *[F.col(k).alias(f"_k_{k}") for k in keys], *[F.col(m).alias(f"_mean_{m}") for m in scaled]
     )
+    if profile_rows is not None:
+        prof = bounded_broadcast(prof, profile_rows)
     joined = df.withColumns(kc).join(prof, [*group, *kc.keys()], how)
     out = joined.withColumns({m: eps_ratio(m, f"_mean_{m}", eps) for m in scaled})
     return out.select(*df.columns)
@@ -79,16 +86,36 @@ def seasonal_normalize(
     group: tuple[str, ...] = ("area_id",),
     eps: float = 0.1,
     tz: str = "tz",
+    n_groups: int | None = None,
 ) -> DataFrame:
-    """Normalise measures by their own seasonal means (profile from ``df`` itself)."""
+    """Normalise measures by their own seasonal means (profile from ``df`` itself).
+
+    ``n_groups`` bounds the number of groups (areas); with it the profile's size is
+    bounded by the number of key values per group and broadcast when small.
+    """
     scaled = [m for m in measures if not is_exempt(m)]
     profile = seasonal_profile(df, scaled, keys, group, tz)
-    return normalize_by_profile(df, profile, measures, keys, group, eps, tz)
+    bound = None if n_groups is None else n_groups * key_cardinality(keys)
+    return normalize_by_profile(df, profile, measures, keys, group, eps, tz, profile_rows=bound)
+
+
+def key_cardinality(keys: list[str]) -> int:
+    """Upper bound of distinct values of a seasonal key combination."""
+    sizes = {"hour": 24, "minute": 60, "dayofweek": 7, "weekday": 7, "day": 31, "month": 12}
+    n = 1
+    for k in keys:
+        n *= sizes[k]
+    return n
 
 
 def seasonal_normalize_chain(
-    df: DataFrame, measures: list[str], group: tuple[str, ...] = ("area_id",), eps: float = 0.1, tz: str = "tz"
+    df: DataFrame,
+    measures: list[str],
+    group: tuple[str, ...] = ("area_id",),
+    eps: float = 0.1,
+    tz: str = "tz",
+    n_groups: int | None = None,
 ) -> DataFrame:
     """Normalise by local time of day, then the results by local weekday."""
-    by_time = seasonal_normalize(df, measures, ["hour", "minute"], group, eps, tz)
-    return seasonal_normalize(by_time, measures, ["dayofweek"], group, eps, tz)
+    by_time = seasonal_normalize(df, measures, ["hour", "minute"], group, eps, tz, n_groups)
+    return seasonal_normalize(by_time, measures, ["dayofweek"], group, eps, tz, n_groups)
