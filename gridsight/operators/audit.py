@@ -67,10 +67,9 @@ def late_arrivals(samples: DataFrame, zones: DataFrame, max_delay_seconds: float
 def imbalance_revisions(balance: DataFrame) -> DataFrame:
     """Per quarter hour published more than once: versions, first/last value and the change.
 
-    Rows are clustered once on (area_id, ts); the repeat removal and the per-key aggregate
-    both reuse that partitioning.
+    Copies collapse map-side in the repeat removal before any row is shuffled.
     """
-    versions = balance.select("area_id", "ts", "published_at", "imbalance").repartition("area_id", "ts").dropDuplicates(
+    versions = balance.select("area_id", "ts", "published_at", "imbalance").dropDuplicates(
         ["area_id", "ts", "published_at"]
     )
     agg = versions.groupBy("area_id", "ts").agg(

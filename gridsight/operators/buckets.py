@@ -2,8 +2,7 @@
 
 Readings are bucketed by their instant floored to 15 minutes in UTC and only the bucket
 head (offsets 0 to 5 minutes, both ends included) counts.  The head filter runs before
-any shuffle; repeat removal and the per-bucket aggregates share one hash partitioning
-on (area_id, bucket).
+any shuffle, and repeat removal combines copies map-side.
 
 Quantiles interpolate linearly between closest ranks (Spark's exact ``percentile``);
 spreads are sample standard deviations, null below two values.
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from gridsight.functions.clock import floor_raster, in_bucket_head
 from gridsight.functions.signal import center_on_nominal, deadband, eps_ratio
 from gridsight.operators.current import head_samples_by_bucket
+from gridsight.operators.quantiles import exact_quantiles
 
 
 def head_filter(freq: DataFrame, bucket_minutes: int = 15, head_minutes: int = 5) -> DataFrame:
@@ -24,37 +24,29 @@ def head_filter(freq: DataFrame, bucket_minutes: int = 15, head_minutes: int = 5
     return head_samples_by_bucket(freq, bucket_minutes, head_minutes)
 
 
-def bucket_aggregate(head: DataFrame, value: Column, stats: dict[str, str]) -> DataFrame:
+def bucket_aggregate(head: DataFrame, value: Column, stats: dict[str, str], approx_accuracy: int | None = None) -> DataFrame:
     """Aggregate ``value`` per (area_id, bucket) into named statistics.
 
     ``stats`` maps output names to one of ``mean``, ``std``, ``q20``, ``q80``, ``count``.
-    Both quantiles come from one ``percentile`` buffer.
+    Moments are map-side-combined aggregates; quantiles come from
+    ``operators.quantiles.exact_quantiles``, which stays bounded per task even when one
+    bucket holds a large share of all readings.
     """
-    v = value.alias("_v")
-    rows = head.select("area_id", "bucket", v)
-    aggs = []
-    need_q = any(kind in ("q20", "q80") for kind in stats.values())
-    if need_q:
-        aggs.append(F.percentile("_v", F.array(F.lit(0.2), F.lit(0.8))).alias("_q"))
-    for name, kind in stats.items():
-        if kind == "mean":
-            aggs.append(F.avg("_v").alias(name))
-        elif kind == "std":
-            aggs.append(F.stddev_samp("_v").alias(name))
-        elif kind == "count":
-            aggs.append(F.count("_v").alias(name))
-        elif kind not in ("q20", "q80"):
+    for kind in stats.values():
+        if kind not in ("mean", "std", "count", "q20", "q80"):
             raise ValueError(f"unknown statistic {kind!r}")
-    out = rows.groupBy("area_id", "bucket").agg(*aggs)
-    cols = []
-    for name, kind in stats.items():
-        if kind == "q20":
-            cols.append(F.col("_q")[0].alias(name))
-        elif kind == "q80":
-            cols.append(F.col("_q")[1].alias(name))
-        else:
-            cols.append(F.col(name))
-    return out.select("area_id", F.col("bucket").alias("ts"), *cols)
+    keys = ["area_id", "bucket"]
+    rows = head.select(*keys, value.alias("_v"))
+    moment = {"mean": F.avg, "std": F.stddev_samp, "count": F.count}
+    aggs = [moment[kind]("_v").alias(name) for name, kind in stats.items() if kind in moment]
+    quantile_names = {name: kind for name, kind in stats.items() if kind in ("q20", "q80")}
+    if quantile_names:
+        levels = [0.2 if kind == "q20" else 0.8 for kind in quantile_names.values()]
+        q = exact_quantiles(rows, keys, "_v", levels, list(quantile_names), approx_accuracy=approx_accuracy)
+        out = q.join(rows.groupBy(*keys).agg(*aggs), keys) if aggs else q
+    else:
+        out = rows.groupBy(*keys).agg(*aggs)
+    return out.select("area_id", F.col("bucket").alias("ts"), *stats)
 
 
 def banded_deviation(va="va", nominal: float = 50.0, width: float = 0.02) -> Column:
@@ -79,25 +71,12 @@ def approx_bucket_quantiles(freq: DataFrame, accuracy: int = 10_000, exact_below
     summary merged map-side whose rank error is at most ``1 / accuracy`` of the bucket
     size, so its sample value lies between the exact quantiles at levels ``p -+ 0.01``.
     Smaller buckets, where no sample value need lie in that band, get the exact
-    interpolated quantile from a buffer of at most ``exact_below`` values.  The count
-    that picks the path and both aggregates reuse the head samples' partitioning.
+    interpolated quantile from a buffer of at most ``exact_below`` values.
     """
     head = head_filter(freq).select("area_id", "bucket", banded_deviation().alias("_v"))
-    counts = head.groupBy("area_id", "bucket").agg(F.count("_v").alias("n_samples"))
-    levels = F.array(F.lit(0.2), F.lit(0.8))
-    small = F.col("n_samples") <= exact_below
-    out = (
-        head.join(counts, ["area_id", "bucket"])
-        .groupBy("area_id", "bucket", "n_samples")
-        .agg(
-            F.percentile(F.when(small, F.col("_v")), levels).alias("_exact"),
-            F.percentile_approx(F.when(~small, F.col("_v")), levels, accuracy).alias("_approx"),
-        )
-    )
-    q = F.coalesce("_exact", "_approx")
-    return out.select(
-        "area_id", F.col("bucket").alias("ts"), q[0].alias("dev_q20"), q[1].alias("dev_q80"), "n_samples"
-    )
+    q = exact_quantiles(head, ["area_id", "bucket"], "_v", [0.2, 0.8], ["dev_q20", "dev_q80"], limit=exact_below, approx_accuracy=accuracy)
+    n = head.groupBy("area_id", "bucket").agg(F.count("_v").alias("n_samples"))
+    return q.join(n, ["area_id", "bucket"]).select("area_id", F.col("bucket").alias("ts"), "dev_q20", "dev_q80", "n_samples")
 
 
 def frequency_features(freq: DataFrame, zones: DataFrame) -> DataFrame:
@@ -112,9 +91,8 @@ def frequency_features(freq: DataFrame, zones: DataFrame) -> DataFrame:
 
     samples = attach_zone(freq, zones).withColumn("_minute", F.minute(local_wall("ts", "tz"))).drop("tz")
     samples = samples.withColumns({"_d": banded_deviation(), "bucket": floor_raster("ts")})
-    # One shuffle clusters readings by (area_id, bucket): the repeat removal and the bucket
-    # aggregate both run on that partitioning; only the tiny profile is exchanged again.
-    distinct = samples.repartition("area_id", "bucket").distinct()
+    # The repeat removal combines copies map-side before the shuffle.
+    distinct = samples.distinct()
     # The minute-of-hour profile: at most 60 rows per area, pre-aggregated map-side.
     profile = distinct.groupBy("area_id", "_minute").agg(F.avg("_d").alias("_m"))
     head = distinct.where(in_bucket_head("ts"))

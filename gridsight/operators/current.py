@@ -31,15 +31,15 @@ def distinct_samples(freq: DataFrame) -> DataFrame:
 
 
 def head_samples_by_bucket(freq: DataFrame, bucket_minutes: int = 15, head_minutes: int = 5) -> DataFrame:
-    """Distinct samples in the head of their bucket, with ``bucket``, clustered by (area_id, bucket).
+    """Distinct samples in the head of their bucket, with ``bucket``.
 
-    The head filter runs before the shuffle, and the data is hash-partitioned once on
-    (area_id, bucket); the repeat removal and any per-bucket aggregation downstream reuse
-    that partitioning, so the readings cross the network once.
+    The head filter runs before any shuffle.  The repeat removal is an aggregation that
+    combines copies map-side, so however many copies of a reading arrive, each task ships
+    one.
     """
     from gridsight.functions.clock import in_bucket_head
 
     head = freq.where(in_bucket_head("ts", bucket_minutes, head_minutes)).withColumn(
         "bucket", floor_raster("ts", bucket_minutes)
     )
-    return head.repartition("area_id", "bucket").distinct()
+    return head.distinct()
