@@ -17,6 +17,8 @@ def current_balance(balance: DataFrame, keys: tuple[str, ...] = ("area_id", "ts"
     because every key holds one quarter hour.  Column order is preserved.
     """
     rest = [c for c in balance.columns if c not in keys]
+    if len(rest) == 1:
+        return balance.groupBy(*keys).agg(F.max(rest[0]).alias(rest[0]))
     latest = balance.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in rest])
 

@@ -13,7 +13,7 @@ from gridsight.operators.ordering import contiguous_folds, positions
 from gridsight.operators.split import label_split, take_split, time_cutoff
 from gridsight.plans.common import current_rows, indicator, zones
 from gridsight.plans.timeline import CURRENT_ROWS_CTE
-from gridsight.schema import BALANCE_MEASURES, lag_column_names
+from gridsight.schema import BALANCE_MEASURES, LAGGED_COLUMNS, lag_column_names
 from gridsight.session import use_utc
 from gridsight.sources import tables
 
@@ -25,20 +25,23 @@ def current_with_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attach_zone(current_rows(spark, tables_dir), zones(spark, tables_dir))
 
 
-def split_rows(spark: SparkSession, tables_dir: str, split: str) -> DataFrame:
+def split_rows(spark: SparkSession, tables_dir: str, split: str, measures: list[str] | None = None) -> DataFrame:
     """Current rows of one side of the common train/test cutoff ('train', 'test', 'all')."""
-    cur = current_rows(spark, tables_dir)
+    cur = current_rows(spark, tables_dir, measures)
     return take_split(cur, time_cutoff(cur), split)
 
 
 def sum_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total wind and total forecast wind per current row; a null part gives null."""
-    return sum_components(current_rows(spark, tables_dir)).select("area_id", "ts", "wind", "forecast_wind")
+    parts = ["wind_offshore", "wind_onshore", "forecast_wind_offshore", "forecast_wind_onshore"]
+    return sum_components(current_rows(spark, tables_dir, parts)).select("area_id", "ts", "wind", "forecast_wind")
 
 
 def lag_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 40 real-time lags (2 to 5 rows back per area) of each current row, with the label."""
-    lagged = lag_features(sum_components(current_rows(spark, tables_dir)))
+    needed = ["wind_offshore", "wind_onshore", "forecast_wind_offshore", "forecast_wind_onshore"]
+    needed += [c for c in LAGGED_COLUMNS if c != "wind"]
+    lagged = lag_features(sum_components(current_rows(spark, tables_dir, needed)))
     return lagged.select("area_id", "ts", "imbalance", *lag_column_names())
 
 
@@ -106,20 +109,20 @@ def impute_with_train_means_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def train_test_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current row labelled 'train' (before the common cutoff) or 'test'."""
-    cur = current_rows(spark, tables_dir).select("area_id", "ts")
+    cur = current_rows(spark, tables_dir, []).select("area_id", "ts")
     return label_split(cur, time_cutoff(cur))
 
 
 def contiguous_folds_job(spark: SparkSession, tables_dir: str, n_folds: int = 3) -> DataFrame:
     """Training rows cut in (ts, area_id) order into contiguous folds 0, 1, 2."""
-    train = split_rows(spark, tables_dir, "train").select("area_id", "ts")
+    train = split_rows(spark, tables_dir, "train", []).select("area_id", "ts")
     # A block is one instant: it never decreases along (ts, area_id) and holds one row per area.
     return contiguous_folds(train, ["ts", "area_id"], F.col("ts"), n_folds).select("area_id", "ts", "fold")
 
 
 def preview_head_job(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` current rows of each area in time order."""
-    cur = current_rows(spark, tables_dir).select("area_id", "ts", "imbalance", "consumption_actual")
+    cur = current_rows(spark, tables_dir, ["imbalance", "consumption_actual"]).select("area_id", "ts", "imbalance", "consumption_actual")
     pos = positions(cur, ["area_id"], ["ts"], F.to_date("ts"), out="_pos")
     return pos.where(F.col("_pos") < n).select(
         "area_id", (F.col("_pos") + 1).cast("int").alias("position"), "ts", "imbalance", "consumption_actual"
@@ -128,7 +131,7 @@ def preview_head_job(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFr
 
 def off_raster_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current rows stamped off the 15-minute raster, with their offset in seconds."""
-    return audit.off_raster_rows(current_rows(spark, tables_dir))
+    return audit.off_raster_rows(current_rows(spark, tables_dir, []))
 
 
 def quarter_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:

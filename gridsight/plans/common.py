@@ -9,10 +9,18 @@ from gridsight.session import use_utc
 from gridsight.sources import tables
 
 
-def current_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current balance rows: repeats removed, latest publication per (area_id, ts), NaN as null."""
+def current_rows(spark: SparkSession, tables_dir: str, measures: list[str] | None = None) -> DataFrame:
+    """Current balance rows: repeats removed, latest publication per (area_id, ts), NaN as null.
+
+    ``measures`` limits the columns carried (default: all).  Rows equal in (area_id, ts,
+    published_at) are identical, so choosing the latest row on fewer columns picks the
+    same row, and the scan reads only those columns.
+    """
     use_utc(spark)
-    return current_balance(tables.read_balance(spark, tables_dir))
+    balance = tables.read_balance(spark, tables_dir)
+    if measures is not None:
+        balance = balance.select("area_id", "ts", "published_at", *measures)
+    return current_balance(balance)
 
 
 def zones(spark: SparkSession, tables_dir: str) -> DataFrame:

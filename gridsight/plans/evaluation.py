@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsight.operators import evaluation as ev
-from gridsight.operators.balance import lag_features, sum_components
+from gridsight.operators.balance import lag_features
 from gridsight.operators.impute import fill_with_means, group_means
 from gridsight.operators.ordering import contiguous_folds
 from gridsight.operators.split import take_split, time_cutoff
@@ -24,13 +24,13 @@ from gridsight.schema import N_LAGS
 
 def regression_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per area: error of forecasting the imbalance by its value two quarter hours earlier."""
-    lagged = lag_features(sum_components(current_rows(spark, tables_dir)), columns=["imbalance"], n_lags=1)
+    lagged = lag_features(current_rows(spark, tables_dir, ["imbalance"]), columns=["imbalance"], n_lags=1)
     return ev.error_metrics(lagged, "imbalance", "imbalance_delayed_0", ["area_id"])
 
 
 def fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(candidate, fold, n_rows, score) of the four lag forecasts on the training folds."""
-    cur = current_rows(spark, tables_dir)
+    cur = current_rows(spark, tables_dir, ["imbalance"])
     train = take_split(cur, time_cutoff(cur), "train").select("area_id", "ts", "imbalance")
     folds = contiguous_folds(train, ["ts", "area_id"], F.col("ts"))
     lagged = lag_features(folds, columns=["imbalance"], n_lags=N_LAGS)
@@ -70,7 +70,7 @@ def top_candidates_job(spark: SparkSession, tables_dir: str, n_top: int = 3) ->
 
 def test_labels(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(train rows, test rows with the label filled by the area's test mean)."""
-    cur = current_rows(spark, tables_dir).select("area_id", "ts", "imbalance")
+    cur = current_rows(spark, tables_dir, ["imbalance"]).select("area_id", "ts", "imbalance")
     cut = time_cutoff(cur)
     test = take_split(cur, cut, "test")
     filled = fill_with_means(test, group_means(test, ["imbalance"]), ["imbalance"])

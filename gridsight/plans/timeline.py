@@ -18,7 +18,7 @@ from gridsight.sources import tables
 
 def convert_zone_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current balance instant as wall-clock time in its area's zone, with the UTC offset."""
-    cur = attach_zone(current_rows(spark, tables_dir).select("area_id", "ts"), zones(spark, tables_dir))
+    cur = attach_zone(current_rows(spark, tables_dir, []).select("area_id", "ts"), zones(spark, tables_dir))
     return cur.select(
         "area_id", "ts", local_ntz("ts", "tz").alias("local_ts"), utc_offset_minutes("ts", "tz").alias("utc_offset_minutes")
     )
@@ -50,19 +50,19 @@ def indicator_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def temporal_encoding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Local hour, minute and weekday (Monday 0) of each current balance row."""
-    cur = attach_zone(current_rows(spark, tables_dir).select("area_id", "ts"), zones(spark, tables_dir))
+    cur = attach_zone(current_rows(spark, tables_dir, []).select("area_id", "ts"), zones(spark, tables_dir))
     return calendar.temporal_encoding(cur).select("area_id", "ts", "hour", "minute", "dayofweek")
 
 
 def calendar_keys_job(spark: SparkSession, tables_dir: str, fields: list[str] | None = None) -> DataFrame:
     """Named local calendar fields of each current balance row (default: all of them)."""
-    cur = attach_zone(current_rows(spark, tables_dir).select("area_id", "ts"), zones(spark, tables_dir))
+    cur = attach_zone(current_rows(spark, tables_dir, []).select("area_id", "ts"), zones(spark, tables_dir))
     return calendar.calendar_keys(cur, fields).drop("tz")
 
 
 def holiday_flag_job(spark: SparkSession, tables_dir: str, dates: list[dt.date] | None = None) -> DataFrame:
     """holiday = 1 on weekends and on the given local dates (default: the model's fixed list)."""
-    cur = attach_zone(current_rows(spark, tables_dir).select("area_id", "ts"), zones(spark, tables_dir))
+    cur = attach_zone(current_rows(spark, tables_dir, []).select("area_id", "ts"), zones(spark, tables_dir))
     return calendar.holiday_flag(cur, dates).select("area_id", "ts", "holiday")
 
 
@@ -70,7 +70,7 @@ def holiday_flag_by_country_job(spark: SparkSession, tables_dir: str) -> DataFra
     """holiday = 1 on weekends and on the public holidays of the area's country."""
     use_utc(spark)
     areas = checked_broadcast(tables.read_areas(spark, tables_dir).select("area_id", "tz", "country"))
-    cur = current_rows(spark, tables_dir).select("area_id", "ts").join(areas, "area_id")
+    cur = current_rows(spark, tables_dir, []).select("area_id", "ts").join(areas, "area_id")
     return calendar.holiday_flag_by_country(cur, tables.read_holidays(spark, tables_dir)).select("area_id", "ts", "holiday")
 
 
