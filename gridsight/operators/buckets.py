@@ -17,6 +17,7 @@ from gridsight.functions.clock import floor_raster, in_bucket_head
 from gridsight.functions.signal import center_on_nominal, deadband, eps_ratio
 from gridsight.operators.current import head_samples_by_bucket
 from gridsight.operators.quantiles import exact_quantiles
+from gridsight.session import checkpoint
 
 
 def head_filter(freq: DataFrame, bucket_minutes: int = 15, head_minutes: int = 5) -> DataFrame:
@@ -37,6 +38,11 @@ def bucket_aggregate(head: DataFrame, value: Column, stats: dict[str, str], appr
             raise ValueError(f"unknown statistic {kind!r}")
     keys = ["area_id", "bucket"]
     rows = head.select(*keys, value.alias("_v"))
+    quantiles_wanted = any(kind in ("q20", "q80") for kind in stats.values())
+    if quantiles_wanted:
+        # The quantile split reads the values several times: materialise the narrow
+        # (area, bucket, value) rows once instead of re-running the repeat removal.
+        rows = checkpoint(rows)
     moment = {"mean": F.avg, "std": F.stddev_samp, "count": F.count}
     aggs = [moment[kind]("_v").alias(name) for name, kind in stats.items() if kind in moment]
     quantile_names = {name: kind for name, kind in stats.items() if kind in ("q20", "q80")}

@@ -49,14 +49,15 @@ def exact_quantiles(
     exact selection.
     """
     vals = rows.select(*keys, F.col(value).alias("_v"))
-    counts = vals.groupBy(*keys).agg(F.count("_v").alias("_n")).persist()
-    total = counts.agg(F.sum("_n")).first()[0] or 0
+    counts = vals.groupBy(*keys).agg(F.count("_v").alias("_n"))
+    # One pass over the per-group counts gives the total and the largest group.
+    summary = counts.agg(F.sum("_n").alias("total"), F.max("_n").alias("largest")).first()
+    total, largest = summary["total"] or 0, summary["largest"] or 0
     limit = max(limit, math.ceil(total * len(levels) * 2 / MAX_HOT_BRACKETS))
+    if largest <= limit:
+        return _small(vals, keys, levels, out)
+    counts = checkpoint(counts)
     hot = counts.where(F.col("_n") > limit)
-    if hot.limit(1).count() == 0:
-        result = _small(vals, keys, levels, out)
-        counts.unpersist()
-        return result
     # at most MAX_HOT_BRACKETS / (2 * levels) hot groups: a proven bound for the broadcast
     flag = F.broadcast(hot.select(*keys, F.lit(True).alias("_hot")))
     flagged = vals.join(flag, keys, "left")
@@ -69,7 +70,6 @@ def exact_quantiles(
         picked = _select(checkpoint(big), hot, keys, levels, limit, bins, max_passes)
         cols = [F.first(F.when(F.col("_level") == i, F.col("_q")), ignorenulls=True).alias(name) for i, name in enumerate(out)]
         hot_q = picked.groupBy(*keys).agg(*cols)
-    counts.unpersist()
     return small.unionByName(hot_q)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridsight.functions.clock import local_wall
 from gridsight.functions.signal import eps_ratio
-from gridsight.operators.aggregates import chunked_agg
+from gridsight.operators.aggregates import mean_map, wide_means
 from gridsight.operators.joins import bounded_broadcast
 
 KEY_FUNCS = {
@@ -47,7 +47,7 @@ def seasonal_profile(
     """Per group and key: ``n_rows`` and the mean of each measure (nulls skipped)."""
     kc = seasonal_key_columns(list(keys), tz)
     keyed = df.withColumns(kc)
-    prof = chunked_agg(keyed, [*group, *kc.keys()], [F.count(F.lit(1)).alias("n_rows"), *[F.avg(m).alias(m) for m in measures]])
+    prof = wide_means(keyed, [*group, *kc.keys()], list(measures), count="n_rows")
     return prof.withColumnsRenamed({f"_k_{k}": k for k in keys})
 
 
@@ -90,13 +90,21 @@ def seasonal_normalize(
 ) -> DataFrame:
     """Normalise measures by their own seasonal means (profile from ``df`` itself).
 
+    The profile is one map of means per group and key, from a single aggregate.
     ``n_groups`` bounds the number of groups (areas); with it the profile's size is
     bounded by the number of key values per group and broadcast when small.
     """
     scaled = [m for m in measures if not is_exempt(m)]
-    profile = seasonal_profile(df, scaled, keys, group, tz)
-    bound = None if n_groups is None else n_groups * key_cardinality(keys)
-    return normalize_by_profile(df, profile, measures, keys, group, eps, tz, profile_rows=bound)
+    kc = seasonal_key_columns(list(keys), tz)
+    keyed = df.withColumns(kc)
+    means = mean_map(keyed, [*group, *kc.keys()], scaled)
+    # widen on the small profile table, so each row meets plain columns, not map lookups
+    profile = means.select(*group, *kc.keys(), *[F.col("_means")[m].alias(f"_mean_{m}") for m in scaled])
+    if n_groups is not None:
+        profile = bounded_broadcast(profile, n_groups * key_cardinality(keys))
+    joined = keyed.join(profile, [*group, *kc.keys()])
+    out = joined.withColumns({m: eps_ratio(m, f"_mean_{m}", eps) for m in scaled})
+    return out.select(*df.columns)
 
 
 def key_cardinality(keys: list[str]) -> int:

@@ -10,6 +10,8 @@ from gridsight.operators import audit, impute, seasonal
 from gridsight.operators.balance import lag_features, sum_components
 from gridsight.operators.joins import attach_zone
 from gridsight.operators.ordering import contiguous_folds, positions
+from gridsight.operators.quantiles import exact_quantiles
+from gridsight.functions.clock import local_wall
 from gridsight.operators.split import label_split, take_split, time_cutoff
 from gridsight.plans.common import current_rows, indicator, zones
 from gridsight.plans.timeline import CURRENT_ROWS_CTE
@@ -155,6 +157,25 @@ def measure_null_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.null_audit(raw, BALANCE_MEASURES)
 
 
+def imbalance_by_local_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of the imbalance per area and local hour of day.
+
+    Over current rows with a non-null imbalance: n_rows, mean, sample spread and the 0.2
+    and 0.8 quantiles (linear interpolation), the typical band a dispatcher plans for at
+    each hour.  Both instants of the repeated autumn hour count towards the same hour.
+    """
+    cur = attach_zone(current_rows(spark, tables_dir, ["imbalance"]), zones(spark, tables_dir))
+    rows = cur.where(F.col("imbalance").isNotNull()).select(
+        "area_id", F.hour(local_wall("ts", "tz")).cast("int").alias("hour"), "imbalance"
+    )
+    keys = ["area_id", "hour"]
+    q = exact_quantiles(rows, keys, "imbalance", [0.2, 0.8], ["q20_imbalance", "q80_imbalance"])
+    m = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("imbalance").alias("mean_imbalance"), F.stddev_samp("imbalance").alias("std_imbalance")
+    )
+    return m.join(q, keys).select(*keys, "n_rows", "mean_imbalance", "std_imbalance", "q20_imbalance", "q80_imbalance")
+
+
 def duplicate_minute_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indicator minutes held by more than one row."""
     return audit.duplicate_minutes(indicator(spark, tables_dir))
@@ -320,3 +341,12 @@ SELECT area_id, timezone('UTC', ts) AS ts, count(*) AS n_rows,
        count(DISTINCT v) + max(CASE WHEN v IS NULL THEN 1 ELSE 0 END) = 1 AS identical
 FROM i GROUP BY area_id, ts HAVING count(*) >= 2
 """
+
+IMBALANCE_BY_LOCAL_HOUR_SQL = f"""
+WITH {CURRENT_ROWS_CTE},
+h AS (SELECT c.area_id, CAST(hour(timezone(a.tz, c.ts)) AS INTEGER) AS hour, c.imbalance
+      FROM cur c JOIN grid_areas a USING (area_id) WHERE c.imbalance IS NOT NULL)
+SELECT area_id, hour, count(*) AS n_rows, avg(imbalance) AS mean_imbalance, stddev_samp(imbalance) AS std_imbalance,
+       quantile_cont(imbalance, 0.2) AS q20_imbalance, quantile_cont(imbalance, 0.8) AS q80_imbalance
+FROM h GROUP BY area_id, hour
+"""

@@ -10,6 +10,7 @@ A table lives at ``{tables_dir}/{name}.parquet`` (a file or a folder of files).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridsight import schema as S
@@ -24,8 +25,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def nanos_as_timestamps(df: DataFrame, required: T.StructType) -> DataFrame:
+    """Timestamp columns stored as nanoseconds and read as ``bigint`` become instants.
+
+    Parquet written by pandas often holds nanosecond timestamps, which Spark reads as
+    longs when ``spark.sql.legacy.parquet.nanosAsLong`` is set.
+    """
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    fix = {
+        f.name: F.timestamp_micros(F.floor(F.col(f.name) / 1000))
+        for f in required.fields
+        if isinstance(f.dataType, T.TimestampType) and isinstance(actual.get(f.name), T.LongType)
+    }
+    return df.withColumns(fix) if fix else df
+
+
 def validate(df: DataFrame, required: T.StructType, table: str) -> DataFrame:
     """Fail when a required column is missing or typed differently."""
+    df = nanos_as_timestamps(df, required)
     actual = {f.name: f.dataType for f in df.schema.fields}
     for field in required.fields:
         if field.name not in actual:

@@ -21,6 +21,7 @@ CASES = [
     (bl.imbalance_revisions_job, bl.IMBALANCE_REVISIONS_SQL, ["area_id", "ts"]),
     (bl.measure_null_audit_job, bl.MEASURE_NULL_AUDIT_SQL, ["area_id", "measure"]),
     (bl.duplicate_minute_check_job, bl.DUPLICATE_MINUTE_CHECK_SQL, ["area_id", "ts"]),
+    (bl.imbalance_by_local_hour_job, bl.IMBALANCE_BY_LOCAL_HOUR_SQL, ["area_id", "hour"]),
 ]
 
 

@@ -110,3 +110,26 @@ def test_csv_feature_table_has_one_row_per_main_key(spark, small_dir):
     assert "day_ahead_price" not in t.columns and len(t.columns) == 53
     n = t.count()
     assert n == t.select("area_id", "ts").distinct().count() and n > 0
+
+
+def test_csv_files_read_with_declared_schema(spark, tmp_path):
+    from gridsight.sources.csv_files import read_csv_kind
+
+    # made up for the test: two small frequency files, one with a junk value
+    (tmp_path / "a.csv").write_text("ts,va\n2022-10-30 02:15:00+01:00,50.01\n2022-10-30T01:16:00Z, 49.99 \n")
+    (tmp_path / "b.csv").write_text("ts,va\n2022-10-30 02:20:00+02:00,n/a\n")
+    rows = sorted(read_csv_kind(spark, str(tmp_path), "frequency").collect(), key=lambda r: r["ts"])
+    import datetime as dt
+
+    assert [r["ts"] for r in rows] == [dt.datetime(2022, 10, 30, 0, 20), dt.datetime(2022, 10, 30, 1, 15), dt.datetime(2022, 10, 30, 1, 16)]
+    assert [r["va"] for r in rows] == [None, 50.01, 49.99]
+
+
+def test_nanosecond_timestamps_are_read_as_instants(spark):
+    from gridsight.schema import INDICATOR_SCHEMA
+    from gridsight.sources.tables import validate
+
+    df = spark.createDataFrame([(1, 1_664_755_200_000_000_000, 1.0)], "area_id long, ts long, indicator double")
+    import datetime as dt
+
+    assert validate(df, INDICATOR_SCHEMA, "indicator").first()["ts"] == dt.datetime(2022, 10, 3, 0, 0)
