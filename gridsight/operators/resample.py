@@ -43,9 +43,13 @@ def time_extent(df: DataFrame, keys: tuple[str, ...] = ("area_id",)) -> DataFram
 
 def day_extent(indicator: DataFrame, zones: DataFrame) -> DataFrame:
     """Per area: first_ts, last_ts, spine_start, spine_end and n_minutes of the minute spine."""
-    ext = attach_zone(
-        indicator.groupBy("area_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")), zones
-    )
+    bounds = indicator.groupBy("area_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return extent_from_bounds(bounds, zones)
+
+
+def extent_from_bounds(bounds: DataFrame, zones: DataFrame) -> DataFrame:
+    """Spine bounds of (area_id, first_ts, last_ts) rows rounded out to local midnights."""
+    ext = attach_zone(bounds, zones)
     start = local_day_floor("first_ts", "tz")
     end = local_day_ceil("last_ts", "tz")
     return ext.select(
@@ -118,10 +122,13 @@ def densify(indicator: DataFrame, extent: DataFrame) -> DataFrame:
     )
 
 
-def bucket_spine(extent: DataFrame, minutes: int = 15) -> DataFrame:
-    """Every bucket start (floored in UTC) that holds a spine minute, per area."""
+def bucket_spine(extent: DataFrame, minutes: int = 15, days: DataFrame | None = None) -> DataFrame:
+    """Every bucket start (floored in UTC) that holds a spine minute, per area.
+
+    ``days`` (rows of :func:`spine_days`) restricts the buckets to those local days.
+    """
     step = F.expr(f"INTERVAL {minutes} MINUTES")
-    days = spine_days(extent).repartition("area_id", "day")
+    days = (spine_days(extent) if days is None else days).repartition("area_id", "day")
     first = floor_raster("day_start", minutes)
     last = floor_raster(F.col("day_end") - _minutes(1), minutes)
     return days.select(
@@ -129,21 +136,32 @@ def bucket_spine(extent: DataFrame, minutes: int = 15) -> DataFrame:
     ).dropDuplicates(["area_id", "ts"]).select("area_id", "ts")
 
 
-def indicator_features(
-    indicator: DataFrame, zones: DataFrame, bucket_minutes: int = 15, head_minutes: int = 5
+def bucket_values(
+    indicator: DataFrame, extent: DataFrame, buckets: DataFrame, bucket_minutes: int = 15, head_minutes: int = 5
 ) -> DataFrame:
-    """Quarter-hour indicator: mean of the densified minute values over each bucket's head.
+    """The indicator feature of the given (area_id, ts) buckets of the spine.
 
-    Equals averaging the zero-filled minute grid over minutes 0 to ``head_minutes`` (both
-    included) of every bucket of the spine, computed from the sparse rows alone.
+    A bucket's value is the sum of its valid head minutes divided by the number of head
+    minutes inside the spine (six, unless the spine starts or ends inside the head).
     """
-    extent = day_extent(indicator, zones)
     values = minute_values(indicator, extent).where(in_bucket_head("ts", bucket_minutes, head_minutes))
     sums = values.groupBy("area_id", floor_raster("ts", bucket_minutes).alias("ts")).agg(F.sum("indicator").alias("_sum"))
-    buckets = bucket_spine(extent, bucket_minutes).join(extent.select("area_id", "spine_start", "spine_end"), "area_id")
-    head_end = F.least(F.col("ts") + F.expr(f"INTERVAL {head_minutes} MINUTES"), F.col("spine_end") - _minutes(1))
+    with_bounds = buckets.join(extent.select("area_id", "spine_start", "spine_end"), "area_id")
+    head_end = F.least(F.col("ts") + _minutes(head_minutes), F.col("spine_end") - _minutes(1))
     head_start = F.greatest(F.col("ts"), F.col("spine_start"))
     n_head = F.floor((micros(head_end) - micros(head_start)) / MICROS_PER_MINUTE) + 1
-    return buckets.join(sums, ["area_id", "ts"], "left").select(
+    return with_bounds.join(sums, ["area_id", "ts"], "left").select(
         "area_id", "ts", (F.coalesce("_sum", F.lit(0.0)) / n_head).alias("indicator")
     )
+
+
+def indicator_features(
+    indicator: DataFrame, zones: DataFrame, bucket_minutes: int = 15, head_minutes: int = 5
+) -> DataFrame:
+    """Quarter-hour indicator: mean of the densified minute values over each bucket's head.
+
+    Equals averaging the zero-filled minute grid over minutes 0 to ``head_minutes`` (both
+    included) of every bucket of the spine, computed from the sparse rows alone.
+    """
+    extent = day_extent(indicator, zones)
+    return bucket_values(indicator, extent, bucket_spine(extent, bucket_minutes), bucket_minutes, head_minutes)

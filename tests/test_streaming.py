@@ -56,7 +56,7 @@ def test_indicator_stream_equals_batch(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="stream-out-")
     zones = tables.area_zones(spark, odd_dir)
     indicator.stream_indicator_features(spark, src, zones, f"{out}/f", f"{out}/p")
-    got = store.read_table(spark, f"{out}/f", drop=("_version",)).select("area_id", "ts", "indicator")
+    got = store.read_table(spark, f"{out}/f", drop=("day", "_version")).select("area_id", "ts", "indicator")
     assert_frames_match(got, duck(odd_dir, tl.INDICATOR_FEATURES_SQL), ["area_id", "ts"])
 
 
@@ -64,3 +64,31 @@ def test_registered_stream_jobs_run_on_single_file_tables(spark, small_dir):
     from gridsight.streaming.balance import balance_stream_upsert_job
 
     assert balance_stream_upsert_job(spark, small_dir).count() > 0
+
+
+def test_indicator_stream_out_of_order_batches_equal_batch(spark):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from gridsight.operators.resample import indicator_features
+    from gridsight.schema import INDICATOR_SCHEMA
+
+    d = dt.datetime
+    batches = [
+        [(1, d(2022, 10, 4, 10, 0), 3.0), (1, d(2022, 10, 4, 22, 0), 9.0)],  # 22:00 UTC is local midnight: outside at first
+        [(1, d(2022, 10, 2, 22, 3), 2.0), (1, d(2022, 10, 3, 7, 1), None)],  # an earlier day arrives later
+        [(1, d(2022, 10, 5, 12, 0), 1.0), (1, d(2022, 10, 3, 7, 1), 4.0), (1, d(2022, 10, 4, 10, 0), 3.0)],  # conflict and repeat
+    ]
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    for i, rows in enumerate(batches):
+        t = pa.table({"area_id": [r[0] for r in rows], "ts": pa.array([r[1] for r in rows], pa.timestamp("us", tz="UTC")), "indicator": [r[2] for r in rows]})
+        pq.write_table(t, os.path.join(src, f"part-{i:03d}.parquet"))
+    zones = spark.createDataFrame([(1, "Europe/Zurich")], "area_id long, tz string")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    indicator.stream_indicator_features(spark, src, zones, f"{out}/f", f"{out}/p")
+    got = store.read_table(spark, f"{out}/f", drop=("day", "_version")).select("area_id", "ts", "indicator")
+    everything = spark.createDataFrame([r for b in batches for r in b], INDICATOR_SCHEMA)
+    exp = indicator_features(everything, zones)
+    assert got.count() == exp.count() == 3 * 96  # local days 3, 4 and 5 October
+    assert got.exceptAll(exp).count() == 0
