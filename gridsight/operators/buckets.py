@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridsight.functions.clock import floor_raster, in_bucket_head
+from gridsight.functions.clock import floor_raster, in_bucket_head, local_wall
 from gridsight.functions.signal import center_on_nominal, deadband, eps_ratio
 from gridsight.operators.current import head_samples_by_bucket
+from gridsight.operators.joins import area_count, attach_zone, bounded_broadcast
 from gridsight.operators.quantiles import exact_quantiles
 from gridsight.session import checkpoint
 
@@ -92,9 +93,6 @@ def frequency_features(freq: DataFrame, zones: DataFrame) -> DataFrame:
     all its distinct samples (head or not); r = d / (m + 0.1).  Per bucket head:
     frequency_q80, frequency_q20, frequency_mean and frequency_std of r.
     """
-    from gridsight.functions.clock import local_wall
-    from gridsight.operators.joins import area_count, attach_zone, bounded_broadcast
-
     samples = attach_zone(freq, zones).withColumn("_minute", F.minute(local_wall("ts", "tz"))).drop("tz")
     samples = samples.withColumns({"_d": banded_deviation(), "bucket": floor_raster("ts")})
     # The repeat removal combines copies map-side before the shuffle.

@@ -1,7 +1,6 @@
 import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
 
 from gridsight.plans import ingest
 from gridsight.schema import BALANCE_MEASURES, BALANCE_SCHEMA
