@@ -12,8 +12,8 @@ from gridsight.operators.joins import attach_zone
 from gridsight.operators.ordering import contiguous_folds, positions
 from gridsight.operators.quantiles import exact_quantiles
 from gridsight.functions.clock import local_wall
-from gridsight.operators.split import label_split, take_split, time_cutoff
-from gridsight.plans.common import current_rows, indicator, zones
+from gridsight.operators.split import label_split, take_split
+from gridsight.plans.common import current_rows, cutoff, indicator, zones
 from gridsight.plans.timeline import CURRENT_ROWS_CTE
 from gridsight.schema import BALANCE_MEASURES, LAGGED_COLUMNS, lag_column_names
 from gridsight.session import use_utc
@@ -29,8 +29,7 @@ def current_with_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_rows(spark: SparkSession, tables_dir: str, split: str, measures: list[str] | None = None) -> DataFrame:
     """Current rows of one side of the common train/test cutoff ('train', 'test', 'all')."""
-    cur = current_rows(spark, tables_dir, measures)
-    return take_split(cur, time_cutoff(cur), split)
+    return take_split(current_rows(spark, tables_dir, measures), cutoff(spark, tables_dir), split)
 
 
 def sum_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +87,7 @@ def seasonal_normalize_chain_job(spark: SparkSession, tables_dir: str) -> DataFr
 def normalize_with_train_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test-period rows normalised with time-of-day means learned on the training period."""
     cur = current_with_zone(spark, tables_dir)
-    cut = time_cutoff(cur)
+    cut = cutoff(spark, tables_dir)
     profile = seasonal.seasonal_profile(take_split(cur, cut, "train"), SCALED, ["hour", "minute"])
     test = take_split(cur, cut, "test")
     return _normalized_columns(seasonal.normalize_by_profile(test, profile, BALANCE_MEASURES, ["hour", "minute"]))
@@ -103,7 +102,7 @@ def impute_mean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def impute_with_train_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test-period nulls replaced by the area's training-period column means."""
     cur = current_rows(spark, tables_dir)
-    cut = time_cutoff(cur)
+    cut = cutoff(spark, tables_dir)
     means = impute.group_means(take_split(cur, cut, "train"), BALANCE_MEASURES)
     test = take_split(cur, cut, "test")
     return impute.fill_with_means(test, means, BALANCE_MEASURES).select("area_id", "ts", *BALANCE_MEASURES)
@@ -112,7 +111,7 @@ def impute_with_train_means_job(spark: SparkSession, tables_dir: str) -> DataFra
 def train_test_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current row labelled 'train' (before the common cutoff) or 'test'."""
     cur = current_rows(spark, tables_dir, []).select("area_id", "ts")
-    return label_split(cur, time_cutoff(cur))
+    return label_split(cur, cutoff(spark, tables_dir))
 
 
 def contiguous_folds_job(spark: SparkSession, tables_dir: str, n_folds: int = 3) -> DataFrame:

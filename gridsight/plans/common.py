@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsight.operators.current import current_balance
+from gridsight.operators.split import time_cutoff
 from gridsight.session import use_utc
 from gridsight.sources import tables
 
@@ -23,6 +24,16 @@ def current_rows(spark: SparkSession, tables_dir: str, measures: list[str] | Non
     return current_balance(balance)
 
 
+def cutoff(spark: SparkSession, tables_dir: str):
+    """The common train/test cutoff of a tables folder.
+
+    Current rows hold exactly the stored rows' (area_id, ts) keys, so the extent of the
+    stored ``ts`` column gives the same cutoff without building current rows first.
+    """
+    use_utc(spark)
+    return time_cutoff(tables.read_balance(spark, tables_dir).select("ts"))
+
+
 def zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return tables.area_zones(spark, tables_dir)

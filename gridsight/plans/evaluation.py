@@ -15,9 +15,9 @@ from gridsight.operators import evaluation as ev
 from gridsight.operators.balance import lag_features
 from gridsight.operators.impute import fill_with_means, group_means
 from gridsight.operators.ordering import contiguous_folds
-from gridsight.operators.split import take_split, time_cutoff
+from gridsight.operators.split import take_split
 from gridsight.plans.balance import _CUTOFF_CTE
-from gridsight.plans.common import current_rows
+from gridsight.plans.common import current_rows, cutoff
 from gridsight.plans.timeline import CURRENT_ROWS_CTE
 from gridsight.schema import N_LAGS
 
@@ -31,7 +31,7 @@ def regression_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(candidate, fold, n_rows, score) of the four lag forecasts on the training folds."""
     cur = current_rows(spark, tables_dir, ["imbalance"])
-    train = take_split(cur, time_cutoff(cur), "train").select("area_id", "ts", "imbalance")
+    train = take_split(cur, cutoff(spark, tables_dir), "train").select("area_id", "ts", "imbalance")
     folds = contiguous_folds(train, ["ts", "area_id"], F.col("ts"))
     lagged = lag_features(folds, columns=["imbalance"], n_lags=N_LAGS)
     per_candidate = lagged.select(
@@ -71,7 +71,7 @@ def top_candidates_job(spark: SparkSession, tables_dir: str, n_top: int = 3) ->
 def test_labels(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(train rows, test rows with the label filled by the area's test mean)."""
     cur = current_rows(spark, tables_dir, ["imbalance"]).select("area_id", "ts", "imbalance")
-    cut = time_cutoff(cur)
+    cut = cutoff(spark, tables_dir)
     test = take_split(cur, cut, "test")
     filled = fill_with_means(test, group_means(test, ["imbalance"]), ["imbalance"])
     return take_split(cur, cut, "train"), filled
