@@ -58,3 +58,13 @@ def test_indicator_quarantine_reasons(spark):
     assert [(r["ts"], r["indicator"]) for r in clean] == [(base, 1.0)]
     q = store.read_table(spark, target + "_quarantine").groupBy("reason").count().collect()
     assert {r["reason"]: r["count"] for r in q} == {"duplicate_minute": 2, "off_minute": 1}
+
+
+def test_reingesting_the_same_deliveries_changes_nothing(spark, odd_dir):
+    target = tempfile.mkdtemp(prefix="ingest-") + "/freq"
+    delivery = spark.read.parquet(f"{odd_dir}/freq_samples.parquet")
+    ingest.ingest_frequency(spark, delivery, target)
+    first = store.read_table(spark, target).count()
+    ingest.ingest_frequency(spark, delivery, target)
+    assert store.read_table(spark, target).count() == first
+    assert_frames_match(store.read_table(spark, target), duck(odd_dir, ingest.INGEST_FREQ_SAMPLES_SQL))

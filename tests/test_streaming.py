@@ -92,3 +92,19 @@ def test_indicator_stream_out_of_order_batches_equal_batch(spark):
     exp = indicator_features(everything, zones)
     assert got.count() == exp.count() == 3 * 96  # local days 3, 4 and 5 October
     assert got.exceptAll(exp).count() == 0
+
+
+def test_balance_stream_restart_neither_loses_nor_repeats(spark, odd_dir):
+    src = split_into_files(os.path.join(odd_dir, "balance_quarters.parquet"), 4)
+    names = sorted(os.listdir(src))
+    watched = tempfile.mkdtemp(prefix="stream-src-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    for name in names[:2]:
+        os.symlink(os.path.join(src, name), os.path.join(watched, name))
+    balance.stream_balance(spark, watched, f"{out}/t", f"{out}/p")
+    for name in names[2:]:
+        os.symlink(os.path.join(src, name), os.path.join(watched, name))
+    balance.stream_balance(spark, watched, f"{out}/t", f"{out}/p")
+    balance.stream_balance(spark, watched, f"{out}/t", f"{out}/p")  # nothing new: no change
+    got = store.read_table(spark, f"{out}/t").select(*[f.name for f in tables.S.BALANCE_SCHEMA.fields])
+    assert_frames_match(got, duck(odd_dir, INGEST_BALANCE_QUARTERS_SQL), ["area_id", "ts"])
