@@ -57,7 +57,7 @@ def feature_table(
     if cut_lineage:
         joined = checkpoint(joined)
     fill = [f.name for f in joined.schema.fields if f.name not in KEYS + ["tz"] and isinstance(f.dataType, T.DoubleType)]
-    filled = impute.impute_mean(joined, fill)
+    filled = impute.impute_mean(joined, fill, n_groups=area_count(zones))
     encoded = calendar.temporal_encoding(filled)
     return encoded.select(*table_columns(current.columns))
 
