@@ -47,7 +47,7 @@ LAGGED_COLUMNS = [
 FIRST_LAG = 2
 N_LAGS = 4
 
-# Fixed holiday dates of the original model (local dates), used when no calendar table is given.
+# Fixed holiday dates of the model (local dates), used when no calendar table is given.
 DEFAULT_HOLIDAYS = [
     _dt.date(2022, 10, 3),
     _dt.date(2022, 12, 25),
