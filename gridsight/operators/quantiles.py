@@ -13,15 +13,13 @@ size:
   smallest and largest value.  Once a bracket holds at most ``limit`` values, or a single
   value, the rank is read off that bracket's value counts.
 
-The number of hot groups is at most ``total rows / limit``; ``limit`` is raised so that
-their bracket table stays within the broadcast limit.  Only per-bracket tables, never
-group values, reach broadcast joins; nothing is collected to the driver.
+Hot groups are counted, and ``limit`` is raised only if their bracket table would exceed
+the broadcast limit.  Only per-bracket tables, never group values, reach broadcast
+joins; nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,15 +48,15 @@ def exact_quantiles(
     """
     vals = rows.select(*keys, F.col(value).alias("_v"))
     counts = vals.groupBy(*keys).agg(F.count("_v").alias("_n"))
-    # One pass over the per-group counts gives the total and the largest group.
-    summary = counts.agg(F.sum("_n").alias("total"), F.max("_n").alias("largest")).first()
-    total, largest = summary["total"] or 0, summary["largest"] or 0
-    limit = max(limit, math.ceil(total * len(levels) * 2 / MAX_HOT_BRACKETS))
+    # One pass over the per-group counts finds the largest group.
+    largest = counts.agg(F.max("_n")).first()[0] or 0
     if largest <= limit:
         return _small(vals, keys, levels, out)
     counts = checkpoint(counts)
+    # The hot-group table is broadcast: raise the limit until it is provably small.
+    while counts.where(F.col("_n") > limit).count() * len(levels) * 2 > MAX_HOT_BRACKETS:
+        limit *= 4
     hot = counts.where(F.col("_n") > limit)
-    # at most MAX_HOT_BRACKETS / (2 * levels) hot groups: a proven bound for the broadcast
     flag = F.broadcast(hot.select(*keys, F.lit(True).alias("_hot")))
     flagged = vals.join(flag, keys, "left")
     small = _small(flagged.where(F.col("_hot").isNull()).drop("_hot"), keys, levels, out)
