@@ -28,6 +28,26 @@ def regression_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.error_metrics(lagged, "imbalance", "imbalance_delayed_0", ["area_id"])
 
 
+def forecast_error_by_horizon_job(spark: SparkSession, tables_dir: str, max_horizon: int = 8) -> DataFrame:
+    """Per area and horizon h (1 to ``max_horizon`` quarter-hour rows): error of forecasting
+    the imbalance by its value h rows earlier.
+
+    Shows how fast the imbalance decorrelates, the yardstick for any model that must
+    forecast with publication delay.  Lags count rows per area in time order.
+    """
+    cur = current_rows(spark, tables_dir, ["imbalance"])
+    lagged = lag_features(cur, columns=["imbalance"], first_lag=1, n_lags=max_horizon)
+    per_h = lagged.select(
+        "area_id",
+        "imbalance",
+        F.explode(
+            F.array(*[F.struct(F.lit(h + 1).alias("horizon"), F.col(f"imbalance_delayed_{h}").alias("f")) for h in range(max_horizon)])
+        ).alias("_h"),
+    ).select("area_id", F.col("_h.horizon").alias("horizon"), "imbalance", F.col("_h.f").alias("f"))
+    out = ev.error_metrics(per_h, "imbalance", "f", ["area_id", "horizon"])
+    return out.select("area_id", F.col("horizon").cast("int"), "n_rows", "mse", "mae")
+
+
 def fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(candidate, fold, n_rows, score) of the four lag forecasts on the training folds."""
     cur = current_rows(spark, tables_dir, ["imbalance"])
@@ -132,3 +152,10 @@ MEAN_BASELINE_SQL = f"""WITH {_TEST_LABEL_CTE},
 tm AS (SELECT area_id, avg(imbalance) AS f FROM cur WHERE timezone('UTC', ts) < (SELECT cutoff FROM cut) GROUP BY area_id)
 SELECT count(*) AS n_rows, avg((y - f) * (y - f)) AS mse, avg(abs(y - f)) AS mae
 FROM lab JOIN tm USING (area_id) WHERE y IS NOT NULL AND f IS NOT NULL"""
+
+FORECAST_ERROR_BY_HORIZON_SQL = f"""WITH {CURRENT_ROWS_CTE},
+l AS (SELECT area_id, imbalance, {", ".join(f"lag(imbalance, {h}) OVER (PARTITION BY area_id ORDER BY ts) AS f{h}" for h in range(1, 9))} FROM cur),
+h AS ({" UNION ALL ".join(f"SELECT area_id, {h} AS horizon, imbalance, f{h} AS f FROM l" for h in range(1, 9))})
+SELECT area_id, CAST(horizon AS INTEGER) AS horizon, count(*) AS n_rows, avg((imbalance - f) * (imbalance - f)) AS mse,
+       avg(abs(imbalance - f)) AS mae
+FROM h WHERE imbalance IS NOT NULL AND f IS NOT NULL GROUP BY area_id, horizon"""

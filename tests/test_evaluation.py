@@ -10,6 +10,7 @@ CASES = [
     (ev.rank_candidates_job, ev.RANK_CANDIDATES_SQL, ["candidate"]),
     (ev.zero_baseline_job, ev.ZERO_BASELINE_SQL, None),
     (ev.mean_baseline_job, ev.MEAN_BASELINE_SQL, None),
+    (ev.forecast_error_by_horizon_job, ev.FORECAST_ERROR_BY_HORIZON_SQL, ["area_id", "horizon"]),
 ]
 
 
