@@ -11,18 +11,17 @@ from gridsight.operators.ordering import blocked_lags, positions
 
 
 def duplicate_minutes(indicator: DataFrame) -> DataFrame:
-    """(area_id, ts) held by two or more rows: n_rows, n_values (null is a value), identical."""
-    # Keys held once are dropped after a map-side count, before the distinct-value count.
-    counts = indicator.groupBy("area_id", "ts").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= 2)
-    rows = indicator.select("area_id", "ts", "indicator").join(counts, ["area_id", "ts"], "left_semi")
-    grouped = rows.groupBy("area_id", "ts").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("indicator").alias("_nd"),
-        F.max(F.col("indicator").isNull().cast("int")).alias("_has_null"),
+    """(area_id, ts) held by two or more rows: n_rows, n_values (null is a value), identical.
+
+    Rows are first counted per (area_id, ts, value), which combines copies map-side, then
+    per (area_id, ts): its rows and its distinct values.  (area_id, ts, indicator) is the
+    whole row, so rows are equal exactly when their values are.
+    """
+    per_value = indicator.groupBy("area_id", "ts", "indicator").agg(F.count(F.lit(1)).alias("_c"))
+    per_key = per_value.groupBy("area_id", "ts").agg(F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("n_values"))
+    return per_key.where(F.col("n_rows") >= 2).select(
+        "area_id", "ts", "n_rows", "n_values", (F.col("n_values") == 1).alias("identical")
     )
-    n_values = (F.col("_nd") + F.col("_has_null")).cast("bigint")
-    # (area_id, ts, indicator) is the whole row, so rows are equal iff their values are.
-    return grouped.select("area_id", "ts", "n_rows", n_values.alias("n_values"), (n_values == 1).alias("identical"))
 
 
 def off_raster_rows(current: DataFrame, minutes: int = 15) -> DataFrame:

@@ -26,7 +26,7 @@ from gridsight.functions.clock import (
     micros,
     on_raster,
 )
-from gridsight.operators.joins import attach_zone
+from gridsight.operators.joins import area_count, attach_zone, bounded_broadcast
 
 
 
@@ -89,7 +89,13 @@ def minute_spine(extent: DataFrame) -> DataFrame:
     )
 
 
-def minute_values(indicator: DataFrame, extent: DataFrame) -> DataFrame:
+def _spine_bounds(extent: DataFrame, n_areas: int | None) -> DataFrame:
+    """The per-area spine bounds, broadcast when the area count bounds them small."""
+    bounds = extent.select("area_id", "spine_start", "spine_end")
+    return bounded_broadcast(bounds, n_areas) if n_areas is not None else bounds
+
+
+def minute_values(indicator: DataFrame, extent: DataFrame, n_areas: int | None = None) -> DataFrame:
     """Valid minute values inside the spine: (area_id, ts, indicator).
 
     Only rows on a whole minute inside [spine_start, spine_end) count.  Exact repeats count
@@ -97,7 +103,7 @@ def minute_values(indicator: DataFrame, extent: DataFrame) -> DataFrame:
     input of a densified, zero-filled grid).
     """
     rows = indicator.select("area_id", "ts", "indicator").where(on_raster("ts", 1))
-    rows = rows.join(extent.select("area_id", "spine_start", "spine_end"), "area_id").where(
+    rows = rows.join(_spine_bounds(extent, n_areas), "area_id").where(
         (F.col("ts") >= F.col("spine_start")) & (F.col("ts") < F.col("spine_end"))
     )
     # One distinct value (null counting as a value) iff all null, or none null and min == max;
@@ -113,10 +119,10 @@ def minute_values(indicator: DataFrame, extent: DataFrame) -> DataFrame:
     return per_minute.select("area_id", "ts", value.alias("indicator"))
 
 
-def densify(indicator: DataFrame, extent: DataFrame) -> DataFrame:
+def densify(indicator: DataFrame, extent: DataFrame, n_areas: int | None = None) -> DataFrame:
     """The indicator on every spine minute, absent minutes 0."""
     spine = minute_spine(extent)
-    values = minute_values(indicator, extent)
+    values = minute_values(indicator, extent, n_areas)
     return spine.join(values, ["area_id", "ts"], "left").select(
         "area_id", "ts", F.coalesce("indicator", F.lit(0.0)).alias("indicator")
     )
@@ -137,16 +143,21 @@ def bucket_spine(extent: DataFrame, minutes: int = 15, days: DataFrame | None =
 
 
 def bucket_values(
-    indicator: DataFrame, extent: DataFrame, buckets: DataFrame, bucket_minutes: int = 15, head_minutes: int = 5
+    indicator: DataFrame,
+    extent: DataFrame,
+    buckets: DataFrame,
+    bucket_minutes: int = 15,
+    head_minutes: int = 5,
+    n_areas: int | None = None,
 ) -> DataFrame:
     """The indicator feature of the given (area_id, ts) buckets of the spine.
 
     A bucket's value is the sum of its valid head minutes divided by the number of head
     minutes inside the spine (six, unless the spine starts or ends inside the head).
     """
-    values = minute_values(indicator, extent).where(in_bucket_head("ts", bucket_minutes, head_minutes))
+    values = minute_values(indicator, extent, n_areas).where(in_bucket_head("ts", bucket_minutes, head_minutes))
     sums = values.groupBy("area_id", floor_raster("ts", bucket_minutes).alias("ts")).agg(F.sum("indicator").alias("_sum"))
-    with_bounds = buckets.join(extent.select("area_id", "spine_start", "spine_end"), "area_id")
+    with_bounds = buckets.join(_spine_bounds(extent, n_areas), "area_id")
     head_end = F.least(F.col("ts") + _minutes(head_minutes), F.col("spine_end") - _minutes(1))
     head_start = F.greatest(F.col("ts"), F.col("spine_start"))
     n_head = F.floor((micros(head_end) - micros(head_start)) / MICROS_PER_MINUTE) + 1
@@ -164,4 +175,5 @@ def indicator_features(
     included) of every bucket of the spine, computed from the sparse rows alone.
     """
     extent = day_extent(indicator, zones)
-    return bucket_values(indicator, extent, bucket_spine(extent, bucket_minutes), bucket_minutes, head_minutes)
+    buckets = bucket_spine(extent, bucket_minutes)
+    return bucket_values(indicator, extent, buckets, bucket_minutes, head_minutes, area_count(zones))

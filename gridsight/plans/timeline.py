@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridsight.functions.clock import local_ntz, utc_offset_minutes
 from gridsight.operators import calendar, resample
-from gridsight.operators.joins import attach_zone, checked_broadcast
+from gridsight.operators.joins import area_count, attach_zone, checked_broadcast
 from gridsight.plans.common import current_rows, frequency, indicator, zones
 from gridsight.session import use_utc
 from gridsight.sources import tables
@@ -38,9 +38,9 @@ def time_spine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def densify_indicator_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The minute indicator on its full minute spine, absent or conflicting minutes as 0."""
-    ind = indicator(spark, tables_dir)
-    ext = resample.day_extent(ind, zones(spark, tables_dir))
-    return resample.densify(ind, ext)
+    ind, z = indicator(spark, tables_dir), zones(spark, tables_dir)
+    ext = resample.day_extent(ind, z)
+    return resample.densify(ind, ext, area_count(z))
 
 
 def indicator_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:

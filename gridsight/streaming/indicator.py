@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsight.functions.clock import floor_raster
+from gridsight.operators.joins import area_count
 from gridsight.operators.resample import bucket_spine, bucket_values, extent_from_bounds, spine_days
 from gridsight.schema import INDICATOR_SCHEMA
 from gridsight.session import new_output_dir, path_exists, use_utc
@@ -34,6 +35,7 @@ def stream_indicator_features(
     """Maintain indicator features at ``target`` from the minute rows streamed from ``source``."""
     use_utc(spark)
     rows_path, extent_path = f"{target}_rows", f"{target}_extent"
+    n_areas = area_count(zones)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -56,7 +58,9 @@ def stream_indicator_features(
         if not days:
             return
         day_rows = store.read_table(s, rows_path, drop=()).where(F.col(store.DAY).isin(days)).drop(store.DAY)
-        feats = bucket_values(day_rows.join(fresh.select("area_id"), "area_id", "left_semi"), new_ext, affected.select("area_id", "ts"))
+        feats = bucket_values(
+            day_rows.join(fresh.select("area_id"), "area_id", "left_semi"), new_ext, affected.select("area_id", "ts"), n_areas=n_areas
+        )
         versioned = store.with_day(feats).withColumn("_version", F.lit(batch_id))
         store.merge_into(s, target, versioned, store.replace_keys(["area_id", "ts"]))
         bounds = merged.withColumn("_version", F.lit(batch_id))
