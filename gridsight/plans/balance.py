@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridsight.operators import audit, impute, seasonal
 from gridsight.operators.balance import lag_features, sum_components
-from gridsight.operators.joins import attach_zone
+from gridsight.operators.joins import area_count, attach_zone, bounded_broadcast
 from gridsight.operators.ordering import contiguous_folds, positions
 from gridsight.operators.quantiles import exact_quantiles
 from gridsight.functions.clock import local_wall
@@ -23,6 +23,11 @@ from gridsight.sources import tables
 SCALED = [m for m in BALANCE_MEASURES if not seasonal.is_exempt(m)]
 
 
+def n_areas(spark: SparkSession, tables_dir: str) -> int:
+    """Number of areas: the proven bound of every per-area lookup joined back to rows."""
+    return area_count(zones(spark, tables_dir))
+
+
 def current_with_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attach_zone(current_rows(spark, tables_dir), zones(spark, tables_dir))
 
@@ -61,7 +66,7 @@ def profile_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "area_id", F.col("hour").alias("_k_hour"), F.col("minute").alias("_k_minute"),
         *[F.col(m).alias(f"mean_{m}") for m in BALANCE_MEASURES],
     )
-    joined = keyed.join(means, ["area_id", "_k_hour", "_k_minute"])
+    joined = keyed.join(bounded_broadcast(means, n_areas(spark, tables_dir) * 24 * 60), ["area_id", "_k_hour", "_k_minute"])
     return joined.select(
         "area_id", "ts", F.col("_k_hour").alias("hour"), F.col("_k_minute").alias("minute"),
         *[f"mean_{m}" for m in BALANCE_MEASURES],
@@ -75,13 +80,14 @@ def _normalized_columns(df: DataFrame) -> DataFrame:
 def seasonal_normalize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each measure over (its area's mean at the same local time of day + 0.1); label unchanged."""
     cur = current_with_zone(spark, tables_dir)
-    return _normalized_columns(seasonal.seasonal_normalize(cur, BALANCE_MEASURES, ["hour", "minute"]))
+    n = n_areas(spark, tables_dir)
+    return _normalized_columns(seasonal.seasonal_normalize(cur, BALANCE_MEASURES, ["hour", "minute"], n_groups=n))
 
 
 def seasonal_normalize_chain_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised by local time of day, then by local weekday."""
     cur = current_with_zone(spark, tables_dir)
-    return _normalized_columns(seasonal.seasonal_normalize_chain(cur, BALANCE_MEASURES))
+    return _normalized_columns(seasonal.seasonal_normalize_chain(cur, BALANCE_MEASURES, n_groups=n_areas(spark, tables_dir)))
 
 
 def normalize_with_train_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,13 +96,14 @@ def normalize_with_train_profile_job(spark: SparkSession, tables_dir: str) -> Da
     cut = cutoff(spark, tables_dir)
     profile = seasonal.seasonal_profile(take_split(cur, cut, "train"), SCALED, ["hour", "minute"])
     test = take_split(cur, cut, "test")
-    return _normalized_columns(seasonal.normalize_by_profile(test, profile, BALANCE_MEASURES, ["hour", "minute"]))
+    bound = n_areas(spark, tables_dir) * 24 * 60
+    return _normalized_columns(seasonal.normalize_by_profile(test, profile, BALANCE_MEASURES, ["hour", "minute"], profile_rows=bound))
 
 
 def impute_mean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls replaced by the area's mean of the same column, label included."""
     cur = current_rows(spark, tables_dir)
-    return impute.impute_mean(cur, BALANCE_MEASURES).select("area_id", "ts", *BALANCE_MEASURES)
+    return impute.impute_mean(cur, BALANCE_MEASURES, n_groups=n_areas(spark, tables_dir)).select("area_id", "ts", *BALANCE_MEASURES)
 
 
 def impute_with_train_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +112,8 @@ def impute_with_train_means_job(spark: SparkSession, tables_dir: str) -> DataFra
     cut = cutoff(spark, tables_dir)
     means = impute.group_means(take_split(cur, cut, "train"), BALANCE_MEASURES)
     test = take_split(cur, cut, "test")
-    return impute.fill_with_means(test, means, BALANCE_MEASURES).select("area_id", "ts", *BALANCE_MEASURES)
+    filled = impute.fill_with_means(test, means, BALANCE_MEASURES, n_groups=n_areas(spark, tables_dir))
+    return filled.select("area_id", "ts", *BALANCE_MEASURES)
 
 
 def train_test_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from gridsight.operators.balance import lag_features
 from gridsight.operators.impute import fill_with_means, group_means
 from gridsight.operators.ordering import contiguous_folds
 from gridsight.operators.split import take_split
-from gridsight.plans.balance import _CUTOFF_CTE
+from gridsight.operators.joins import bounded_broadcast
+from gridsight.plans.balance import _CUTOFF_CTE, n_areas
 from gridsight.plans.common import current_rows, cutoff
 from gridsight.plans.timeline import CURRENT_ROWS_CTE
 from gridsight.schema import N_LAGS
@@ -93,7 +94,7 @@ def test_labels(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
     cur = current_rows(spark, tables_dir, ["imbalance"]).select("area_id", "ts", "imbalance")
     cut = cutoff(spark, tables_dir)
     test = take_split(cur, cut, "test")
-    filled = fill_with_means(test, group_means(test, ["imbalance"]), ["imbalance"])
+    filled = fill_with_means(test, group_means(test, ["imbalance"]), ["imbalance"], n_groups=n_areas(spark, tables_dir))
     return take_split(cur, cut, "train"), filled
 
 
@@ -107,6 +108,7 @@ def mean_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error on the test period of forecasting each area's training-period mean imbalance."""
     train, test = test_labels(spark, tables_dir)
     means = train.groupBy("area_id").agg(F.avg("imbalance").alias("forecast"))
+    means = bounded_broadcast(means, n_areas(spark, tables_dir))
     return ev.error_metrics(test.join(means, "area_id", "left"), "imbalance", "forecast")
 
 
