@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsight.operators.joins import checked_broadcast
+from gridsight.session import checkpoint
 from gridsight.schema import CSV_MAIN_MEASURES
 
 # Header columns of each delivery kind, in file order.
@@ -76,8 +77,15 @@ def parse_kind(feed: DataFrame, kind: str) -> DataFrame:
         ok = ok & F.coalesce(cond, F.lit(False))
     valid_files = header.where(ok).select("file_id")
     data = lines.where((F.col("line_no") > 1) & (F.col("_t") != "")).join(checked_broadcast(valid_files), "file_id", "left_semi")
-    parsed = data.withColumns({"_n": field_count(F.col("_t")), "_f": _fields(F.col("_t"), n)})
-    raw = {c: F.trim(F.col(f"_f.f{i}")) for i, c in enumerate(columns)}
+    # The split fields are materialised once, so the validity checks below read plain
+    # columns instead of re-parsing each line inside every check (which also keeps the
+    # generated code within the JVM's method size limit for wide headers).
+    split = data.select(
+        "area_code", "file_name", "line_no", "text", "landed_at", field_count(F.col("_t")).alias("_n"),
+        *[F.trim(_fields(F.col("_t"), n)[f"f{i}"]).alias(f"_r{i}") for i in range(n)],
+    )
+    parsed = checkpoint(split)
+    raw = {c: F.col(f"_r{i}") for i, c in enumerate(columns)}
     ts_ok = raw["ts"].rlike(_TS_LOCAL) | raw["ts"].rlike(_TS_UTC)
     ts_val = F.when(ts_ok, raw["ts"].try_cast("timestamp"))
     missing = {c: raw[c].isNull() | (raw[c] == "") | (raw[c] == "NaN") for c in columns[1:]}
