@@ -167,3 +167,15 @@ def test_metrics_and_zero_forecast(spark):
     z = evaluation.error_metrics(df, "y", F.lit(0.0)).first()
     assert m["mse"] == pytest.approx(5 / 3) and m["mae"] == pytest.approx(1.0)
     assert z["mse"] == pytest.approx(14 / 3) and z["mae"] == pytest.approx(2.0)
+
+
+def test_gap_runs_ignore_off_raster_rows_and_repeats(spark):
+    from gridsight.operators.audit import quarter_gaps
+
+    def q(i):
+        return utc(2022, 10, 3) + dt.timedelta(minutes=15 * i)
+
+    ts = [q(0), q(1), q(1), q(4), q(4) + dt.timedelta(minutes=5), q(5), q(9)]  # repeat at q(1), off-raster inside the gap
+    df = spark.createDataFrame([(1, t) for t in ts] + [(2, q(0)), (2, q(1))], "area_id long, ts timestamp")
+    got = [(r["area_id"], r["gap_start"], r["gap_end"], r["n_missing"]) for r in quarter_gaps(df).orderBy("gap_start").collect()]
+    assert got == [(1, q(2), q(3), 2), (1, q(6), q(8), 3)]
