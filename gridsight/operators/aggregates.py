@@ -1,12 +1,4 @@
-"""Per-group means of many columns in one aggregate.
-
-A single hash aggregate with dozens of averages exceeds the JVM's 64 KB method limit and
-falls back to interpreted execution, and splitting it into several aggregates rescans
-the input once per part.  Instead the columns are unpivoted inside the scanning stage
-into (group, column, value) triples: one ``avg`` per (group, column), combined map-side.
-Each group's means are then gathered into a map.  The map holds one entry per column, so
-every gathered list is bounded by the column count.
-"""
+"""Per-group means of many columns in one map-side combined aggregate."""
 
 from __future__ import annotations
 
@@ -14,20 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def mean_map(df: DataFrame, group: list[str], columns: list[str], out: str = "_means", count: str | None = None) -> DataFrame:
-    """One row per group: ``out`` maps each column name to its mean (nulls skipped; null when
-    all are null).  With ``count``, also the group's row count under that name."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v")) for c in columns]))
-    long = df.select(*group, pairs.alias("_p")).select(*group, F.col("_p.k").alias("_k"), F.col("_p.v").alias("_x"))
-    per_column = long.groupBy(*group, "_k").agg(F.avg("_x").alias("_m"), F.count(F.lit(1)).alias("_n"))
-    aggs = [F.map_from_entries(F.collect_list(F.struct("_k", "_m"))).alias(out)]
-    if count:
-        aggs.append(F.max("_n").alias(count))
-    return per_column.groupBy(*group).agg(*aggs)
+def wide_means(df: DataFrame, group: list[str], columns: list[str], count: str | None = None) -> DataFrame:
+    """Per group, one column per input column holding its mean (nulls skipped; null when all
+    are null).  With ``count``, also the group's row count under that name."""
+    rows = [F.count(F.lit(1)).alias(count)] if count else []
+    return df.groupBy(*group).agg(*rows, *[F.avg(F.col(c).cast("double")).alias(c) for c in columns])
 
 
-def wide_means(df: DataFrame, group: list[str], columns: list[str], count: str | None = None) -> DataFrame:
-    """Per group, one column per input column holding its mean (see :func:`mean_map`)."""
-    m = mean_map(df, group, columns, count=count)
-    extra = [count] if count else []
-    return m.select(*group, *extra, *[F.col("_means")[c].alias(c) for c in columns])
+def mean_map(df: DataFrame, group: list[str], columns: list[str], out: str = "_means", count: str | None = None) -> DataFrame:
+    """One row per group: ``out`` maps each column name to its mean (see :func:`wide_means`)."""
+    means = F.map_from_arrays(F.array(*map(F.lit, columns)), F.array(*columns)).alias(out)
+    return wide_means(df, group, columns, count).select(*group, means, *([count] if count else []))

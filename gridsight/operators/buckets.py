@@ -26,7 +26,7 @@ def head_filter(freq: DataFrame, bucket_minutes: int = 15, head_minutes: int = 5
     return head_samples_by_bucket(freq, bucket_minutes, head_minutes)
 
 
-def bucket_aggregate(head: DataFrame, value: Column, stats: dict[str, str], approx_accuracy: int | None = None) -> DataFrame:
+def bucket_aggregate(head: DataFrame, value: Column, stats: dict[str, str]) -> DataFrame:
     """Aggregate ``value`` per (area_id, bucket) into named statistics.
 
     ``stats`` maps output names to one of ``mean``, ``std``, ``q20``, ``q80``, ``count``.
@@ -49,8 +49,7 @@ def bucket_aggregate(head: DataFrame, value: Column, stats: dict[str, str], appr
     quantile_names = {name: kind for name, kind in stats.items() if kind in ("q20", "q80")}
     if quantile_names:
         levels = [0.2 if kind == "q20" else 0.8 for kind in quantile_names.values()]
-        q = exact_quantiles(rows, keys, "_v", levels, list(quantile_names), approx_accuracy=approx_accuracy)
-        out = q.join(rows.groupBy(*keys).agg(*aggs), keys) if aggs else q
+        out = exact_quantiles(rows, keys, "_v", levels, list(quantile_names), also=aggs)
     else:
         out = rows.groupBy(*keys).agg(*aggs)
     return out.select("area_id", F.col("bucket").alias("ts"), *stats)
@@ -71,19 +70,14 @@ def bucket_stats(freq: DataFrame) -> DataFrame:
     )
 
 
-def approx_bucket_quantiles(freq: DataFrame, accuracy: int = 10_000, exact_below: int = 1_000) -> DataFrame:
-    """0.2 and 0.8 quantiles of deadbanded deviation per bucket with bounded memory.
+def approx_bucket_quantiles(freq: DataFrame) -> DataFrame:
+    """0.2 and 0.8 quantiles of deadbanded deviation per bucket, with a rank error of zero.
 
-    Buckets with more than ``exact_below`` values use ``percentile_approx``, a fixed-size
-    summary merged map-side whose rank error is at most ``1 / accuracy`` of the bucket
-    size, so its sample value lies between the exact quantiles at levels ``p -+ 0.01``.
-    Smaller buckets, where no sample value need lie in that band, get the exact
-    interpolated quantile from a buffer of at most ``exact_below`` values.
+    A sketch's sample value need not lie within one percent of the rank in a small bucket,
+    so every bucket gets the interpolated quantile.  Memory stays bounded all the same,
+    since large buckets are resolved by distributed selection.
     """
-    head = head_filter(freq).select("area_id", "bucket", banded_deviation().alias("_v"))
-    q = exact_quantiles(head, ["area_id", "bucket"], "_v", [0.2, 0.8], ["dev_q20", "dev_q80"], limit=exact_below, approx_accuracy=accuracy)
-    n = head.groupBy("area_id", "bucket").agg(F.count("_v").alias("n_samples"))
-    return q.join(n, ["area_id", "bucket"]).select("area_id", F.col("bucket").alias("ts"), "dev_q20", "dev_q80", "n_samples")
+    return bucket_aggregate(head_filter(freq), banded_deviation(), {"dev_q20": "q20", "dev_q80": "q80", "n_samples": "count"})
 
 
 def frequency_features(freq: DataFrame, zones: DataFrame) -> DataFrame:

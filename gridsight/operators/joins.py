@@ -9,24 +9,18 @@ from pyspark.sql import functions as F
 # shuffles (and adaptive execution may still broadcast it once its real size is known).
 BROADCAST_MAX_ROWS = 200_000
 
-# Size checks already made in this process, by plan: the answer only picks a join strategy.
-_SMALL: dict[tuple[int, int], int] = {}
-
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast after proving it has at most ``max_rows`` rows.
 
     Meant for small source lookups (areas, holidays): the count runs on the lookup alone.
     """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SMALL:
-        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SMALL[key] else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def attach_zone(df: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add each area's ``tz`` (inner join on area_id; areas without a zone row drop out)."""
-    return df.join(checked_broadcast(zones.select("area_id", "tz")), "area_id")
+    """Add each area's ``tz``; rows of an area without a zone stay, with a null ``tz``."""
+    return df.join(checked_broadcast(zones.select("area_id", "tz")), "area_id", "left")
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
@@ -40,7 +34,4 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 def area_count(zones: DataFrame) -> int:
     """Number of areas in the (small, one row per area) zone lookup."""
-    key = (zones.semanticHash(), -1)
-    if key not in _SMALL:
-        _SMALL[key] = zones.select("area_id").distinct().count()
-    return _SMALL[key]
+    return zones.select("area_id").distinct().count()

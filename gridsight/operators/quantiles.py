@@ -13,20 +13,18 @@ size:
   smallest and largest value.  Once a bracket holds at most ``limit`` values, or a single
   value, the rank is read off that bracket's value counts.
 
-Hot groups are counted, and ``limit`` is raised only if their bracket table would exceed
-the broadcast limit.  Only per-bracket tables, never group values, reach broadcast
-joins; nothing is collected to the driver.
+The tables of hot groups and of brackets are joined by broadcast while they are small and by
+shuffle beyond; nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridsight.operators.joins import checked_broadcast
 from gridsight.session import checkpoint
 
-MAX_HOT_BRACKETS = 100_000
-
 
 def exact_quantiles(
     rows: DataFrame,
@@ -37,43 +35,36 @@ def exact_quantiles(
     limit: int = 100_000,
     bins: int = 1024,
     max_passes: int = 256,
-    approx_accuracy: int | None = None,
+    also: list[Column] | None = None,
 ) -> DataFrame:
     """One row per group with at least one row: keys and the quantile of non-null ``value``
     at each level (null when the group has no non-null value), named by ``out``.
 
-    With ``approx_accuracy``, groups above ``limit`` use ``percentile_approx`` (a bounded,
-    mergeable summary with rank error at most ``1 / approx_accuracy``) instead of the
-    exact selection.
+    ``also`` lists further aggregates of the value, which goes by the name ``_v`` there.
     """
     vals = rows.select(*keys, F.col(value).alias("_v"))
     counts = vals.groupBy(*keys).agg(F.count("_v").alias("_n"))
     # One pass over the per-group counts finds the largest group.
     largest = counts.agg(F.max("_n")).first()[0] or 0
     if largest <= limit:
-        return _small(vals, keys, levels, out)
+        return _small(vals, keys, levels, out, also or [])
     counts = checkpoint(counts)
-    # The hot-group table is broadcast: raise the limit until it is provably small.
-    while counts.where(F.col("_n") > limit).count() * len(levels) * 2 > MAX_HOT_BRACKETS:
-        limit *= 4
     hot = counts.where(F.col("_n") > limit)
-    flag = F.broadcast(hot.select(*keys, F.lit(True).alias("_hot")))
+    flag = checked_broadcast(hot.select(*keys, F.lit(True).alias("_hot")))
     flagged = vals.join(flag, keys, "left")
-    small = _small(flagged.where(F.col("_hot").isNull()).drop("_hot"), keys, levels, out)
+    small = _small(flagged.where(F.col("_hot").isNull()).drop("_hot"), keys, levels, out, also or [])
     big = flagged.where(F.col("_hot")).drop("_hot").where(F.col("_v").isNotNull())
-    if approx_accuracy is not None:
-        arr = F.percentile_approx("_v", F.array(*[F.lit(float(p)) for p in levels]), approx_accuracy).alias("_q")
-        hot_q = big.groupBy(*keys).agg(arr).select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(out)])
-    else:
-        picked = _select(checkpoint(big), hot, keys, levels, limit, bins, max_passes)
-        cols = [F.first(F.when(F.col("_level") == i, F.col("_q")), ignorenulls=True).alias(name) for i, name in enumerate(out)]
-        hot_q = picked.groupBy(*keys).agg(*cols)
+    picked = _select(checkpoint(big), hot, keys, levels, limit, bins, max_passes)
+    cols = [F.first(F.when(F.col("_level") == i, F.col("_q")), ignorenulls=True).alias(name) for i, name in enumerate(out)]
+    hot_q = picked.groupBy(*keys).agg(*cols)
+    if also:
+        hot_q = hot_q.join(flagged.where(F.col("_hot")).groupBy(*keys).agg(*also), keys)
     return small.unionByName(hot_q)
 
 
-def _small(vals: DataFrame, keys: list[str], levels: list[float], out: list[str]) -> DataFrame:
-    q = vals.groupBy(*keys).agg(F.percentile("_v", F.array(*[F.lit(float(p)) for p in levels])).alias("_q"))
-    return q.select(*keys, *[F.col("_q")[i].alias(name) for i, name in enumerate(out)])
+def _small(vals: DataFrame, keys: list[str], levels: list[float], out: list[str], also: list[Column]) -> DataFrame:
+    q = vals.groupBy(*keys).agg(F.percentile("_v", F.array(*[F.lit(float(p)) for p in levels])).alias("_q"), *also)
+    return q.select("*", *[F.col("_q")[i].alias(name) for i, name in enumerate(out)]).drop("_q")
 
 
 def _select(big: DataFrame, hot: DataFrame, keys: list[str], levels: list[float], limit: int, bins: int, max_passes: int) -> DataFrame:
@@ -97,13 +88,13 @@ def _select(big: DataFrame, hot: DataFrame, keys: list[str], levels: list[float]
             break
         width = (F.col("_hi") - F.col("_lo")) / bins
         binned = (
-            big.join(F.broadcast(open_.select(*bkeys, "_lo", "_hi")), keys)
+            big.join(checked_broadcast(open_.select(*bkeys, "_lo", "_hi")), keys)
             .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
             .withColumn("_bin", F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(bins - 1)))
         )
         hist = binned.groupBy(*bkeys, "_bin").agg(F.count(F.lit(1)).alias("_k"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi"))
         w = Window.partitionBy(*bkeys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-        hist = hist.join(F.broadcast(open_.select(*bkeys, "_r", "_below")), bkeys).withColumn(
+        hist = hist.join(checked_broadcast(open_.select(*bkeys, "_r", "_below")), bkeys).withColumn(
             "_before", F.col("_below") + F.coalesce(F.sum("_k").over(w), F.lit(0))
         )
         chosen = hist.where((F.col("_before") <= F.col("_r")) & (F.col("_r") < F.col("_before") + F.col("_k"))).select(
@@ -120,14 +111,14 @@ def _select(big: DataFrame, hot: DataFrame, keys: list[str], levels: list[float]
     single = state.where(F.col("_lo") == F.col("_hi")).select(*bkeys, "_w", F.col("_lo").alias("_x"))
     rest = state.where(F.col("_lo") < F.col("_hi"))
     inside = (
-        big.join(F.broadcast(rest.select(*bkeys, "_lo", "_hi")), keys)
+        big.join(checked_broadcast(rest.select(*bkeys, "_lo", "_hi")), keys)
         .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
         .groupBy(*bkeys, "_v")
         .agg(F.count(F.lit(1)).alias("_k"))
     )
     wv = Window.partitionBy(*bkeys).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     located = (
-        inside.join(F.broadcast(rest.select(*bkeys, "_r", "_w", "_below")), bkeys)
+        inside.join(checked_broadcast(rest.select(*bkeys, "_r", "_w", "_below")), bkeys)
         .withColumn("_before", F.col("_below") + F.coalesce(F.sum("_k").over(wv), F.lit(0)))
         .where((F.col("_before") <= F.col("_r")) & (F.col("_r") < F.col("_before") + F.col("_k")))
         .select(*bkeys, "_w", F.col("_v").alias("_x"))

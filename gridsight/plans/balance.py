@@ -3,13 +3,13 @@ normalisation, imputation, the time split and folds, and data-quality reports.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridsight.operators import audit, impute, seasonal
 from gridsight.operators.balance import lag_features, sum_components
 from gridsight.operators.joins import area_count, attach_zone, bounded_broadcast
-from gridsight.operators.ordering import contiguous_folds, positions
+from gridsight.operators.ordering import contiguous_folds
 from gridsight.operators.quantiles import exact_quantiles
 from gridsight.functions.clock import local_wall
 from gridsight.operators.split import label_split, take_split
@@ -126,16 +126,15 @@ def contiguous_folds_job(spark: SparkSession, tables_dir: str, n_folds: int = 3)
     """Training rows cut in (ts, area_id) order into contiguous folds 0, 1, 2."""
     train = split_rows(spark, tables_dir, "train", []).select("area_id", "ts")
     # A block is one instant: it never decreases along (ts, area_id) and holds one row per area.
-    return contiguous_folds(train, ["ts", "area_id"], F.col("ts"), n_folds).select("area_id", "ts", "fold")
+    return contiguous_folds(train, ["ts", "area_id"], F.to_date("ts"), n_folds).select("area_id", "ts", "fold")
 
 
 def preview_head_job(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` current rows of each area in time order."""
     cur = current_rows(spark, tables_dir, ["imbalance", "consumption_actual"]).select("area_id", "ts", "imbalance", "consumption_actual")
-    pos = positions(cur, ["area_id"], ["ts"], F.to_date("ts"), out="_pos")
-    return pos.where(F.col("_pos") < n).select(
-        "area_id", (F.col("_pos") + 1).cast("int").alias("position"), "ts", "imbalance", "consumption_actual"
-    )
+    # Spark keeps only each task's first rows per area before the shuffle
+    first = cur.withColumn("position", F.row_number().over(Window.partitionBy("area_id").orderBy("ts"))).where(F.col("position") <= n)
+    return first.select("area_id", "position", "ts", "imbalance", "consumption_actual")
 
 
 def off_raster_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:

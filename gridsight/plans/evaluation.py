@@ -53,7 +53,7 @@ def fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(candidate, fold, n_rows, score) of the four lag forecasts on the training folds."""
     cur = current_rows(spark, tables_dir, ["imbalance"])
     train = take_split(cur, cutoff(spark, tables_dir), "train").select("area_id", "ts", "imbalance")
-    folds = contiguous_folds(train, ["ts", "area_id"], F.col("ts"))
+    folds = contiguous_folds(train, ["ts", "area_id"], F.to_date("ts"))
     lagged = lag_features(folds, columns=["imbalance"], n_lags=N_LAGS)
     per_candidate = lagged.select(
         "fold",

@@ -65,7 +65,9 @@ def csv_schema_inference_job(spark: SparkSession, tables_dir: str, kind: str = "
     use_utc(spark)
     parsed = feed.parse_kind(tables.read_feed(spark, tables_dir), kind)
     out_dir = new_output_dir(spark, f"csv-infer-{kind}")
-    lines = parsed.select(F.regexp_replace("text", "\r$", "").alias("value"))
+    # the reader takes the number of columns from the first line, so lines with another number stay out
+    whole = parsed.where(F.coalesce("reason", F.lit("")) != "field_count")
+    lines = whole.select(F.regexp_replace("text", "\r$", "").alias("value"))
     lines.write.mode("error").text(out_dir)
     inferred = spark.read.csv(out_dir, header=False, inferSchema=True, enforceSchema=False)
     names = feed.KIND_COLUMNS[kind]
@@ -90,9 +92,10 @@ def csv_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
 
 
 def csv_feature_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarter-hour feature table computed from the CSV deliveries; written, then read back."""
+    """The quarter-hour feature table computed from the CSV deliveries; written beside the rejected lines, then read back."""
     cur, freq, ind = csv_inputs(spark, tables_dir)
     table = feature_table(cur, freq, ind, tables.area_zones(spark, tables_dir))
     out_dir = new_output_dir(spark, "csv-features")
-    table.write.mode("error").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    table.write.mode("error").parquet(f"{out_dir}/rows")
+    csv_rejects_job(spark, tables_dir).write.mode("error").parquet(f"{out_dir}/rejects")
+    return spark.read.parquet(f"{out_dir}/rows")

@@ -43,35 +43,28 @@ def ingest_frequency(spark: SparkSession, delivery: DataFrame, target: str) -> N
     store.merge_into(spark, target, store.with_day(cleaned), store.distinct_rows)
 
 
-def _indicator_merge(df: DataFrame) -> DataFrame:
-    """Distinct whole-minute rows; a minute held by two or more distinct rows is dropped."""
-    rows = df.distinct()
-    single = rows.groupBy("area_id", "ts").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1)
-    return rows.join(single.drop("_n"), ["area_id", "ts"], "left_semi")
-
-
 def ingest_indicator(spark: SparkSession, delivery: DataFrame, target: str) -> None:
     """Merge indicator rows into ``target``, quarantining off-minute and conflicting minutes.
 
-    The quarantine (``{target}_quarantine``) holds the input columns plus ``reason``:
+    ``{target}_rows`` keeps every distinct whole-minute row ever delivered.  The days that a
+    delivery touches are derived from it anew, so a minute once in conflict stays out.  The
+    quarantine (``{target}_quarantine``) holds the input columns plus ``reason``:
     ``off_minute`` or ``duplicate_minute``.
     """
     use_utc(spark)
     tables.validate(delivery, tables.S.INDICATOR_SCHEMA, "indicator delivery")
-    cleaned = tables.clean_doubles(delivery, ["indicator"]).select("area_id", "ts", "indicator").distinct()
+    cleaned = store.with_day(tables.clean_doubles(delivery, ["indicator"]).select("area_id", "ts", "indicator").distinct())
     whole = cleaned.where(on_raster("ts", 1))
-    if store.path_exists(spark, target):
-        prior = store.read_table(spark, target)
-        candidates = whole.unionByName(prior).distinct()
-    else:
-        candidates = whole
-    n = candidates.groupBy("area_id", "ts").agg(F.count(F.lit(1)).alias("_n"))
-    conflicts = candidates.join(n.where(F.col("_n") > 1).drop("_n"), ["area_id", "ts"], "left_semi")
+    store.merge_into(spark, f"{target}_rows", whole, store.distinct_rows)
+    days = store.touched_days(whole)
+    rows = store.read_partitions(spark, f"{target}_rows", days)
+    held = rows.groupBy("area_id", "ts").agg(F.count(F.lit(1)).alias("_n"))
+    pick = lambda one: rows.join(held.where((F.col("_n") == 1) == one), ["area_id", "ts"], "left_semi").select(*rows.columns)
     quarantine = cleaned.where(~on_raster("ts", 1)).withColumn("reason", F.lit("off_minute")).unionByName(
-        conflicts.withColumn("reason", F.lit("duplicate_minute"))
+        pick(False).withColumn("reason", F.lit("duplicate_minute"))
     )
-    store.merge_into(spark, f"{target}_quarantine", store.with_day(quarantine), store.distinct_rows)
-    store.merge_into(spark, target, store.with_day(whole), _indicator_merge)
+    store.merge_into(spark, f"{target}_quarantine", quarantine, store.distinct_rows)
+    store.replace_partitions(spark, target, pick(True), days)
 
 
 def ingest_balance_quarters_job(spark: SparkSession, tables_dir: str) -> DataFrame:

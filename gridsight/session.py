@@ -7,7 +7,6 @@ with an explicit zone, so the session zone must be UTC for the zone helpers in
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -20,7 +19,7 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-shared folder for checkpoints and job outputs.
+    """The cluster-shared folder for checkpoints.
 
     It is ``spark.checkpoint.dir`` when the session names one.  Only a local-mode session
     without that setting gets a fresh folder under the system temp directory, which it
@@ -41,9 +40,14 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def output_root(spark: SparkSession) -> str:
+    """The lasting folder for written tables and models: ``gridsight`` in the session's warehouse."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/gridsight"
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder below the shared folder for one run's written tables."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder in the warehouse for one run's written tables."""
+    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -52,29 +56,42 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of a path, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through Hadoop's file system API."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    fs, at = _file_system(spark, path)
+    return fs.exists(at)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file rather than a folder."""
-    if is_local_path(path):
-        return os.path.isfile(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    fs, at = _file_system(spark, path)
+    return fs.exists(at) and fs.getFileStatus(at).isFile()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it doesn't exist."""
+    fs, at = _file_system(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(at)] if fs.exists(at) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small text file."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole under its name; fail if there is one already."""
+    fs, at = _file_system(spark, path)
+    if fs.exists(at):
+        raise FileExistsError(path)
+    _, draft = _file_system(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(draft, at):
+        raise FileExistsError(path)

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsight.operators.joins import checked_broadcast
-from gridsight.session import checkpoint
 from gridsight.schema import CSV_MAIN_MEASURES
 
 # Header columns of each delivery kind, in file order.
@@ -30,7 +29,8 @@ KIND_COLUMNS = {
 }
 
 # A quoted CSV field ("" escapes a quote); an unterminated quote runs to the end of the line.
-_QUOTED = r'"([^"]|"")*("|$)'
+# A field is quoted only if it begins with the quote.
+_QUOTED = r'(^|,)"(?:[^"]++|"")*+(?:"|$)'
 _TS_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?[+-][0-9]{2}:[0-9]{2}$"
 _TS_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -53,7 +53,7 @@ def clean_text(text: Column, line_no: Column) -> Column:
 
 def field_count(text: Column) -> Column:
     """Number of CSV fields of a line, commas inside quoted fields not counting."""
-    return F.size(F.split(F.regexp_replace(text, _QUOTED, "Q"), ",", -1))
+    return F.size(F.split(F.regexp_replace(text, _QUOTED, "$1Q"), ",", -1))
 
 
 def _fields(text: Column, n: int) -> Column:
@@ -77,28 +77,20 @@ def parse_kind(feed: DataFrame, kind: str) -> DataFrame:
         ok = ok & F.coalesce(cond, F.lit(False))
     valid_files = header.where(ok).select("file_id")
     data = lines.where((F.col("line_no") > 1) & (F.col("_t") != "")).join(checked_broadcast(valid_files), "file_id", "left_semi")
-    # The split fields are materialised once, so the validity checks below read plain
-    # columns instead of re-parsing each line inside every check (which also keeps the
-    # generated code within the JVM's method size limit for wide headers).
-    split = data.select(
-        "area_code", "file_name", "line_no", "text", "landed_at", field_count(F.col("_t")).alias("_n"),
-        *[F.trim(_fields(F.col("_t"), n)[f"f{i}"]).alias(f"_r{i}") for i in range(n)],
-    )
-    parsed = checkpoint(split)
-    raw = {c: F.col(f"_r{i}") for i, c in enumerate(columns)}
-    ts_ok = raw["ts"].rlike(_TS_LOCAL) | raw["ts"].rlike(_TS_UTC)
-    ts_val = F.when(ts_ok, raw["ts"].try_cast("timestamp"))
-    missing = {c: raw[c].isNull() | (raw[c] == "") | (raw[c] == "NaN") for c in columns[1:]}
-    numbers_ok = F.lit(True)
-    for c in columns[1:]:
-        numbers_ok = numbers_ok & (missing[c] | F.coalesce(raw[c].rlike(_NUMBER), F.lit(False)))
+    # one array holds a line's trimmed fields, so every check reads it instead of the line
+    split = data.withColumn("_n", field_count(F.col("_t"))).withColumn("_s", _fields(F.col("_t"), n))
+    parsed = split.withColumn("_f", F.array(*[F.trim(F.col(f"_s.f{i}")) for i in range(n)]))
+    ts = F.get("_f", F.lit(0))
+    ts_val = F.when(ts.rlike(_TS_LOCAL) | ts.rlike(_TS_UTC), ts.try_cast("timestamp"))
+    missing = lambda v: v.isNull() | (v == "") | (v == "NaN")
+    numbers_ok = F.forall(F.slice("_f", 2, n - 1), lambda v: missing(v) | v.rlike(_NUMBER))
     reason = (
         F.when(F.col("_n") != n, "field_count")
         .when(ts_val.isNull(), "bad_timestamp")
         .when(~numbers_ok, "bad_number")
     )
-    values = {c: F.when(missing[c], F.lit(None)).otherwise(raw[c]).cast("double") for c in columns[1:]}
-    good = reason.isNull()
+    numbers = F.transform(F.slice("_f", 2, n - 1), lambda v: F.when(~missing(v), v.try_cast("double")))
+    good = F.col("reason").isNull()
     return parsed.select(
         "area_code",
         "file_name",
@@ -107,9 +99,9 @@ def parse_kind(feed: DataFrame, kind: str) -> DataFrame:
         "text",
         "landed_at",
         reason.alias("reason"),
-        F.when(good, ts_val).alias("ts"),
-        *[F.when(good, v).alias(c) for c, v in values.items()],
-    )
+        F.when(reason.isNull(), ts_val).alias("ts"),
+        numbers.alias("_v"),
+    ).select("*", *[F.when(good, F.get("_v", F.lit(i))).alias(c) for i, c in enumerate(columns[1:])]).drop("_v")
 
 
 def typed_rows(parsed: DataFrame, kind: str) -> DataFrame:

@@ -1,23 +1,29 @@
-"""Keyed Parquet tables updated in place, one day partition at a time.
-
-A stored table is a Parquet folder partitioned by ``day`` (the UTC date of ``ts``).  An
-update reads only the day partitions it touches, merges them with the new rows, cuts the
-lineage with a reliable checkpoint (the files about to be replaced are among its inputs)
-and overwrites exactly those partitions.  Merges are idempotent: re-applying the same or
-older rows gives the same table, so a job stopped half-way is repaired by running it
-again.
+"""Keyed Parquet tables updated in place, one partition at a time.
+
+A stored table is a folder with two parts.  ``data`` holds one folder per commit, each with
+the partitions that the commit rewrote.  ``manifests`` holds one small numbered file per
+commit: the table's schema and, for every partition, the commit that has its content.
+Files are never overwritten, and an update becomes visible when its manifest appears
+under its final name.  A job that stops before leaves the table as it was, and running it
+again merges the same rows with the same result.
+
+Tables are partitioned by ``day`` (the UTC date of ``ts``) unless a caller says otherwise.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from gridsight.session import checkpoint, path_exists
+from gridsight.session import list_names, read_text, write_new_text
 
 DAY = "day"
+_COMMIT = "_commit"
 
 
 def with_day(df: DataFrame) -> DataFrame:
@@ -29,6 +35,45 @@ def touched_days(updates: DataFrame, partition: str = DAY) -> list:
     return [r[partition] for r in updates.select(partition).distinct().collect()]
 
 
+def _manifest(spark: SparkSession, path: str) -> tuple[int, dict | None]:
+    """The newest manifest and its number; 0 and None for a table that doesn't exist yet."""
+    numbers = [int(n.removesuffix(".json")) for n in list_names(spark, f"{path}/manifests") if n.endswith(".json")]
+    if not numbers:
+        return 0, None
+    return max(numbers), json.loads(read_text(spark, f"{path}/manifests/{max(numbers)}.json"))
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return _manifest(spark, path)[1] is not None
+
+
+def read_partitions(spark: SparkSession, path: str, only: list | None = None) -> DataFrame:
+    """The stored table, or some of its partitions, with the partition column."""
+    _, manifest = _manifest(spark, path)
+    if manifest is None:
+        raise FileNotFoundError(f"no stored table at {path}")
+    schema = T.StructType.fromJson(manifest["schema"])
+    wanted = None if only is None else {str(v) for v in only}
+    partition = manifest["partition"]
+    folders = [f"{path}/data/{_COMMIT}={commit}/{partition}={v}" for v, commit in manifest["partitions"].items() if wanted is None or v in wanted]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields, T.StructField(_COMMIT, T.StringType())])
+    return spark.read.schema(stored).option("basePath", f"{path}/data").parquet(*folders).select(*schema.names)
+
+
+def replace_partitions(spark: SparkSession, path: str, content: DataFrame, values: list, partition: str = DAY) -> None:
+    """Make ``content`` the whole content of the given partitions; those without a row go."""
+    number, manifest = _manifest(spark, path)
+    commit = uuid.uuid4().hex
+    folder = f"{path}/data/{_COMMIT}={commit}"
+    content.write.partitionBy(partition).parquet(folder)
+    kept = {} if manifest is None else {v: c for v, c in manifest["partitions"].items() if v not in {str(x) for x in values}}
+    written = {n.split("=", 1)[1]: commit for n in list_names(spark, folder) if n.startswith(f"{partition}=")}
+    entry = {"partition": partition, "schema": json.loads(content.schema.json()), "partitions": kept | written}
+    write_new_text(spark, f"{path}/manifests/{number + 1}.json", json.dumps(entry))
+
+
 def merge_into(
     spark: SparkSession,
     path: str,
@@ -39,23 +84,18 @@ def merge_into(
     """Merge ``updates`` (with the ``partition`` column) into the table at ``path``.
 
     ``merge`` turns the union of the touched partitions and the updates into their new
-    content.  Only touched partitions are read and rewritten.
+    content.  Only touched partitions are read and rewritten.  An update without rows
+    makes an empty table if there is none yet.
     """
-    days = touched_days(updates, partition)
-    if not days:
+    values = touched_days(updates, partition)
+    exists = table_exists(spark, path)
+    if not values and exists:
         return
-    if path_exists(spark, path):
-        existing = spark.read.parquet(path).where(F.col(partition).isin(days))
+    combined = updates
+    if exists:
+        existing = read_partitions(spark, path, values)
         combined = existing.unionByName(updates.select(*existing.columns))
-    else:
-        combined = updates
-    merged = checkpoint(merge(combined))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+    replace_partitions(spark, path, merge(combined), values, partition)
 
 
 def latest_per_key(keys: list[str], order: str) -> Callable[[DataFrame], DataFrame]:
@@ -83,4 +123,4 @@ def replace_keys(keys: list[str], version: str = "_version") -> Callable[[DataFr
 
 def read_table(spark: SparkSession, path: str, drop: tuple[str, ...] = (DAY,)) -> DataFrame:
     """The stored table without its partition and bookkeeping columns."""
-    return spark.read.parquet(path).drop(*drop)
+    return read_partitions(spark, path).drop(*drop)

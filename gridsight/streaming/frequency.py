@@ -36,7 +36,7 @@ def stream_bucket_stats(spark: SparkSession, source: str, target: str, checkpoin
         days = store.touched_days(store.with_day(head))
         if not days:
             return
-        stored = s.read.parquet(samples_path).where(F.col(store.DAY).isin(days))
+        stored = store.read_partitions(s, samples_path, days)
         affected = stored.join(touched, ["area_id", "bucket"], "left_semi")
         stats = bucket_aggregate(affected, banded_deviation(), STATS)
         versioned = store.with_day(stats).withColumn("_version", F.lit(batch_id))

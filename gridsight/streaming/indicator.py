@@ -22,7 +22,7 @@ from gridsight.functions.clock import floor_raster
 from gridsight.operators.joins import area_count
 from gridsight.operators.resample import bucket_spine, bucket_values, extent_from_bounds, spine_days
 from gridsight.schema import INDICATOR_SCHEMA
-from gridsight.session import new_output_dir, path_exists, use_utc
+from gridsight.session import new_output_dir, use_utc
 from gridsight.sources import store, tables
 from gridsight.streaming.runner import run_file_stream
 
@@ -42,7 +42,7 @@ def stream_indicator_features(
         cleaned = tables.clean_doubles(batch, ["indicator"]).select("area_id", "ts", "indicator")
         store.merge_into(s, rows_path, store.with_day(cleaned).distinct(), store.distinct_rows)
         fresh = cleaned.groupBy("area_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-        old = s.read.parquet(extent_path).select("area_id", "first_ts", "last_ts") if path_exists(s, extent_path) else s.createDataFrame([], BOUNDS)
+        old = store.read_partitions(s, extent_path).select("area_id", "first_ts", "last_ts") if store.table_exists(s, extent_path) else s.createDataFrame([], BOUNDS)
         old = old.join(fresh.select("area_id"), "area_id", "left_semi")
         merged = old.unionByName(fresh).groupBy("area_id").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
         new_ext, old_ext = extent_from_bounds(merged, zones), extent_from_bounds(old, zones)
@@ -57,7 +57,7 @@ def stream_indicator_features(
         days = store.touched_days(affected)
         if not days:
             return
-        day_rows = store.read_table(s, rows_path, drop=()).where(F.col(store.DAY).isin(days)).drop(store.DAY)
+        day_rows = store.read_partitions(s, rows_path, days).drop(store.DAY)
         feats = bucket_values(
             day_rows.join(fresh.select("area_id"), "area_id", "left_semi"), new_ext, affected.select("area_id", "ts"), n_areas=n_areas
         )

@@ -32,7 +32,15 @@ def run_file_stream(
         reader = reader.option("pathGlobFilter", name_only)
         source = folder
     stream = reader.parquet(source)
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
+
+    def once_read(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # handlers use a batch several times
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(once_read).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     query = writer.start()

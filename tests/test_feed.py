@@ -133,3 +133,25 @@ def test_nanosecond_timestamps_are_read_as_instants(spark):
     import datetime as dt
 
     assert validate(df, INDICATOR_SCHEMA, "indicator").first()["ts"] == dt.datetime(2022, 10, 3, 0, 0)
+
+
+def test_quotes_count_as_csv_has_them(spark):
+    from pyspark.sql import functions as F
+
+    from gridsight.sources.feed import field_count
+
+    # made up for the test: a very long quoted field, a quote inside a plain field, doubled and open quotes
+    lines = ['a,"' + "x," * 50_000 + '",b', '12"3,5', '"a""b,c",d', '"open,1,2', "", 'a,"",b']
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, t string").select("i", field_count(F.col("t")).alias("n")).collect()
+    assert {r["i"]: r["n"] for r in got} == {i: len(next(csv.reader([t]), [""])) or 1 for i, t in enumerate(lines)}
+
+
+def test_schema_inference_keeps_all_columns_after_a_junk_first_line(spark, tmp_path):
+    # made up for the test: the first data line of the delivery has one field only
+    texts = ["ts,va", "junk", "2022-10-30T01:16:00Z,49.99"]
+    landed = dt.datetime(2022, 10, 31)
+    rows = [(1, "A", "frequency", "f.csv", i + 1, t, landed) for i, t in enumerate(texts)]
+    schema = "file_id long, area_code string, kind string, file_name string, line_no int, text string, landed_at timestamp"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "feed_lines.parquet"))
+    df = feeds.csv_schema_inference_job(spark, str(tmp_path), "frequency")
+    assert df.columns == ["ts", "va"] and [r["va"] for r in df.collect()] == [49.99]

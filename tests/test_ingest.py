@@ -68,3 +68,45 @@ def test_reingesting_the_same_deliveries_changes_nothing(spark, odd_dir):
     ingest.ingest_frequency(spark, delivery, target)
     assert store.read_table(spark, target).count() == first
     assert_frames_match(store.read_table(spark, target), duck(odd_dir, ingest.INGEST_FREQ_SAMPLES_SQL))
+
+
+MINUTE = dt.datetime(2022, 10, 3, 0, 0)
+
+
+def _deliver(spark, target, *rows):
+    from gridsight.schema import INDICATOR_SCHEMA
+
+    ingest.ingest_indicator(spark, spark.createDataFrame(list(rows), INDICATOR_SCHEMA), target)
+    return [(r["ts"], r["indicator"]) for r in store.read_table(spark, target).collect()]
+
+
+def test_a_minute_in_conflict_stays_out(spark):
+    target = tempfile.mkdtemp(prefix="ingest-") + "/indicator"
+    assert _deliver(spark, target, (1, MINUTE, 1.0)) == [(MINUTE, 1.0)]
+    assert _deliver(spark, target, (1, MINUTE, 2.0)) == []  # the day has no row left
+    assert _deliver(spark, target, (1, MINUTE, 1.0)) == []  # the first value comes again
+
+
+def test_an_empty_delivery_makes_an_empty_table(spark):
+    target = tempfile.mkdtemp(prefix="ingest-") + "/indicator"
+    assert _deliver(spark, target) == []
+    assert _deliver(spark, target, (1, MINUTE, 1.0)) == [(MINUTE, 1.0)]
+
+
+def test_a_stop_before_the_manifest_leaves_the_table_as_it_was(spark, monkeypatch):
+    target = tempfile.mkdtemp(prefix="ingest-") + "/indicator"
+    _deliver(spark, target, (1, MINUTE, 1.0))
+    row = store.with_day(spark.createDataFrame([(1, MINUTE, 5.0)], "area_id long, ts timestamp, indicator double"))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "write_new_text", stop)
+        try:
+            store.merge_into(spark, target, row, store.distinct_rows)
+        except KeyboardInterrupt:
+            pass
+    assert [r["indicator"] for r in store.read_table(spark, target).collect()] == [1.0]
+    store.merge_into(spark, target, row, store.distinct_rows)
+    assert sorted(r["indicator"] for r in store.read_table(spark, target).collect()) == [1.0, 5.0]

@@ -40,11 +40,12 @@ def test_selection_equals_numpy(spark, bins):
                 assert got[area][i] == pytest.approx(exp, rel=1e-12, abs=1e-12)
 
 
-def test_approximate_hot_groups_within_rank_band(spark):
+def test_many_hot_groups(spark):
     rng = np.random.default_rng(3)
-    vals = rng.normal(0, 1, 5000)
-    df = spark.createDataFrame([(1, 0, float(v)) for v in vals], "area_id long, bucket long, v double")
-    got = exact_quantiles(df, ["area_id", "bucket"], "v", [0.2, 0.8], ["q20", "q80"], limit=100, approx_accuracy=10_000).first()
-    for name, p in (("q20", 0.2), ("q80", 0.8)):
-        lo, hi = np.quantile(vals, [p - 0.01, p + 0.01])
-        assert lo <= got[name] <= hi
+    rows = [(g, 0, float(v)) for g in range(40) for v in rng.normal(0, 1, 150)]
+    df = spark.createDataFrame(rows, "area_id long, bucket long, v double")
+    got = exact_quantiles(df, ["area_id", "bucket"], "v", [0.2, 0.8], ["q20", "q80"], limit=100).collect()
+    assert len(got) == 40
+    for r in got:
+        vals = [v for g, _, v in rows if g == r["area_id"]]
+        assert [r["q20"], r["q80"]] == pytest.approx(np.quantile(vals, [0.2, 0.8]).tolist(), rel=1e-12)
