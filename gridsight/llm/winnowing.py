@@ -5,6 +5,9 @@ a fingerprint.  Equal stretches keep equal fingerprints, so a document that shar
 words in a row with a benchmark item also shares a fingerprint with it.  Fingerprints are
 joined, and around each hit the stretches themselves are compared.  An item of fewer words
 counts as one stretch; then every k-gram of its length is a fingerprint.
+
+All documents are screened by their fingerprints; where these lie is worked out only for
+documents that have one in common with an item.
 """
 
 from __future__ import annotations
@@ -23,7 +26,6 @@ GRAM = 5
 
 #: A word: letters a-z, digits and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -42,16 +44,32 @@ def _folded_words(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
 
 
+def _starts(words: Column, length: int) -> Column:
+    """Every position at which so many words begin."""
+    return F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length)).otherwise(F.array().cast("array<int>"))
+
+
+def _grams(words: Column, gram: int) -> Column:
+    return F.transform(_starts(words, gram), lambda i: F.xxhash64(*(F.get(words, i + j) for j in range(gram))))
+
+
 def _fingerprints(words: Column, gram: int, window: int) -> Column:
-    """The (position, hash) of the smallest k-gram hash of every ``window`` neighbouring k-grams."""
-    starts = lambda n: F.when(F.size(words) >= n, F.sequence(F.lit(0), F.size(words) - n)).otherwise(F.array().cast("array<int>"))
+    """The smallest k-gram hash of every ``window`` neighbouring k-grams, each once."""
+    if window == 1:
+        return F.array_distinct(_grams(words, gram))
+    smallest = lambda hashes: F.transform(_starts(words, gram + window - 1), lambda i: F.array_min(F.slice(hashes, i + 1, window)))
+    return F.array_distinct(_let(_grams(words, gram), smallest))
+
+
+def _places(words: Column, gram: int, window: int) -> Column:
+    """The (position, hash) of every k-gram that is a fingerprint."""
 
     def kept(hashes: Column) -> Column:
         near = lambda i: F.slice(hashes, i + 1, window)
-        at = F.transform(starts(gram + window - 1), lambda i: i + F.array_position(near(i), F.array_min(near(i))).cast("int") - 1)
+        at = F.transform(_starts(words, gram + window - 1), lambda i: i + F.array_position(near(i), F.array_min(near(i))).cast("int") - 1)
         return F.transform(F.array_distinct(at), lambda p: F.struct(p.alias("at"), F.get(hashes, p).alias("hash")))
 
-    return _let(F.transform(starts(gram), lambda i: F.xxhash64(*(F.get(words, i + j) for j in range(gram)))), kept)
+    return _let(_grams(words, gram), kept)
 
 
 def _scheme(length: int) -> tuple[int, int]:
@@ -67,38 +85,51 @@ def _stretches(items: DataFrame, item: str, text: str) -> DataFrame:
     return listed.select("item", length.alias("length"), F.explode(stretch).alias("stretch")).distinct()
 
 
-def passages(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
-    """(key, start, length, item): every stretch of a document's words that an item holds as well.
-
-    ``start`` counts words from 0.  Null and empty texts have no words.
-    """
+def _search(docs: DataFrame, items: DataFrame, key: str, text: str, item: str, item_text: str) -> tuple[DataFrame, DataFrame]:
+    """(key, n_words) of every document, and (key, start, length, item) of the shared stretches."""
     stretches = checkpoint(_stretches(items, item, item_text))
     lengths = sorted(r.length for r in stretches.select("length").distinct().collect())  # at most SHARED values
+    listed = lambda one: F.flatten(F.array(F.array().cast("array<struct<length:int,hash:bigint>>"), *map(one, lengths)))
 
     def fingerprints(folded: Column) -> Column:
-        of = lambda n: F.transform(_fingerprints(folded, *_scheme(n)), lambda f: F.struct(F.lit(n).alias("length"), f.at.alias("at"), f.hash.alias("hash")))
-        return F.flatten(F.array(*map(of, lengths)))
-
-    if not lengths:
-        none = F.lit(None)
-        return docs.limit(0).select(key, none.cast("int").alias("start"), none.cast("int").alias("length"), none.cast(dict(items.dtypes)[item]).alias("item"))
+        return listed(lambda n: F.transform(_fingerprints(folded, *_scheme(n)), lambda h: F.struct(F.lit(n).alias("length"), h.alias("hash"))))
 
     # a stretch's words are joined by blanks, so reading it as a text gives its words again
-    known = stretches.select("stretch").distinct().select(F.inline(_let(_folded_words("stretch"), fingerprints))).select("length", "hash").distinct()
-    marks = docs.select(key, F.inline(_let(_folded_words(text), fingerprints)))
-    hits = checkpoint(marks.join(checked_broadcast(known), ["length", "hash"], "left_semi").select(key, "length", "at"))
+    known = stretches.select("stretch").distinct().select(F.inline(_let(_folded_words("stretch"), fingerprints))).distinct()
+    known = checked_broadcast(checkpoint(known))
+
+    described = _let(_folded_words(text), lambda w: F.struct(F.size(w).alias("n_words"), fingerprints(w).alias("marks")))
+    marks = docs.select(key, described.alias("d")).select(key, "d.n_words", F.explode_outer("d.marks").alias("mark"))
+    marks = marks.select(key, "n_words", F.col("mark.length").alias("length"), F.col("mark.hash").alias("hash"))
+    found = marks.join(known.withColumn("known", F.lit(True)), ["length", "hash"], "left")
+    screened = checkpoint(found.groupBy(key).agg(F.max("n_words").alias("n_words"), F.max("known").alias("known")))
+    suspects = docs.select(key, text).join(checked_broadcast(screened.where("known").select(key)), key)
+
+    def places(folded: Column) -> Column:
+        of = lambda n: F.transform(_places(folded, *_scheme(n)), lambda f: F.struct(F.lit(n).alias("length"), f.hash.alias("hash"), f.at.alias("at")))
+        return F.flatten(F.array(F.array().cast("array<struct<length:int,hash:bigint,at:int>>"), *map(of, lengths)))
+
+    hits = suspects.select(key, F.inline(_let(_folded_words(text), places))).join(known, ["length", "hash"], "left_semi")
 
     # a fingerprint can belong to the stretches that begin at it or up to ``window`` - 1 words earlier
     earlier = F.when(F.col("length") == SHARED, SHARED - GRAM).otherwise(0)
     starts = hits.select(key, "length", F.explode(F.sequence(F.greatest(F.lit(0), F.col("at") - earlier), "at")).alias("start")).distinct()
-    per_doc = starts.groupBy(key).agg(F.collect_list(F.struct("length", "start")).alias("starts"))
-    candidates = docs.select(key, text).join(checked_broadcast(per_doc), key)
+    per_doc = checkpoint(starts.groupBy(key).agg(F.collect_list(F.struct("length", "start")).alias("starts")))
 
     def cut(all_words: Column) -> Column:
         return F.transform("starts", lambda s: F.struct(s.start.alias("start"), s.length.alias("length"), F.array_join(F.slice(all_words, s.start + 1, s.length), " ").alias("stretch")))
 
-    found = candidates.select(key, F.inline(_let(words(text), cut)))
-    return found.join(checked_broadcast(stretches), ["length", "stretch"]).select(key, "start", "length", "item")
+    candidates = suspects.join(per_doc, key).select(key, F.inline(_let(words(text), cut)))
+    shared = candidates.join(checked_broadcast(stretches), ["length", "stretch"]).select(key, "start", "length", "item")
+    return screened.select(key, F.greatest("n_words", F.lit(0)).cast("long").alias("n_words")), shared
+
+
+def passages(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
+    """(key, start, length, item): every stretch of a document's words that an item holds as well.
+
+    ``start`` counts words from 0.  Null and empty texts have no words.
+    """
+    return _search(docs, items, key, text, item, item_text)[1]
 
 
 def contamination(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -107,16 +138,15 @@ def contamination(docs: DataFrame, items: DataFrame, *, key: str = "doc_id", tex
     ``n_hit`` counts the words that lie in a stretch shared with an item, ``item_ids``
     lists those items as strings in order.  Keys are unique; other columns are ignored.
     """
-    found = checkpoint(passages(docs, items, key=key, text=text, item=item, item_text=item_text))
+    counted, found = _search(docs, items, key, text, item, item_text)
     covered = F.flatten(F.transform(F.collect_set(F.struct("start", "length")), lambda s: F.sequence(s.start, s.start + s.length - 1)))
     per_doc = found.groupBy(key).agg(
         F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
         F.sort_array(F.collect_set(F.col("item").cast("string"))).alias("item_ids"),
     )
-    counted = docs.select(key, F.coalesce(F.regexp_count(text, F.lit(_WORD_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"))
     return counted.join(per_doc, key, "left").select(
         key,
-        "n_words",
+        F.coalesce("n_words", F.lit(0).cast("long")).alias("n_words"),
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
     )
