@@ -43,7 +43,7 @@ class _WordHashes(dict):
     """Word -> 64-bit hash, remembered for words met before."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh64_intdigest(word)
         return value

@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose pieces a worker remembers before it starts anew; one takes about 250 bytes.
-MAX_WORDS = 400_000
+MAX_WORDS = 200_000
+#: New words that one Viterbi pass takes together, which bounds its arrays.
+WORDS_PER_PASS = 10_000
 #: What the pieces write for a blank.
 BLANK = "▁"
 
@@ -165,7 +167,9 @@ class Pieces:
         if len(self.known) + len(new) > MAX_WORDS:
             self.known.clear()
             new = list(used)
-        self.known.update(zip(new, self.segment(new)))
+        for i in range(0, len(new), WORDS_PER_PASS):
+            some = new[i : i + WORDS_PER_PASS]
+            self.known.update(zip(some, self.segment(some)))
         return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
 
     def decode(self, ids: list[int]) -> str:
@@ -178,7 +182,7 @@ def pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-def _portions(texts: list[str], chars: int = 2_000_000) -> Iterator[list[str]]:
+def _portions(texts: list[str], chars: int = 500_000) -> Iterator[list[str]]:
     """The texts in runs of about so many characters, so that little is split at a time."""
     some, size = [], 0
     for text in texts:

@@ -25,7 +25,7 @@ _LONG_ENDINGS = {"r": "e", "v": "e", "l": "l"}
 
 #: Words whose composed transitions are kept, and states kept, before they are made anew.
 #: A word takes about 200 bytes and a state about 1 KB.
-MAX_WORDS, MAX_STATES = 500_000, 400_000
+MAX_WORDS, MAX_STATES = 200_000, 250_000
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -46,7 +46,7 @@ class Merges:
         self.vocabulary = {bytes([b]) for b in range(256)} | {a + b for a, b in self.order}
         self.beginnings = {t[:i] for t in self.vocabulary for i in range(len(t))}
         self.shared = {t: t for t in self.vocabulary | self.beginnings}  # one object for equal bytes
-        self.neighbours = lru_cache(maxsize=1_000_000)(self._neighbours)
+        self.neighbours = lru_cache(maxsize=200_000)(self._neighbours)
 
     def encode(self, data: bytes) -> list[bytes]:
         """Merge by order until no merge applies."""
