@@ -8,6 +8,27 @@ from pyspark.sql import functions as F
 from gridsight.session import checkpoint
 
 
+def _pointers(edges: DataFrame) -> DataFrame:
+    """(node, top): every node points to the smallest of its neighbours and itself."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return checkpoint(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("top")))
+
+
+def _followed(up: DataFrame) -> DataFrame:
+    """The pointers with one more step taken, and whether that moved them."""
+    over = up.select(F.col("node").alias("top"), F.col("top").alias("next"))
+    return checkpoint(up.join(over, "top").select("node", F.col("next").alias("top"), (F.col("next") != F.col("top")).alias("moved")))
+
+
+def nearby_labels(edges: DataFrame) -> DataFrame:
+    """(node, label) for every node of ``edges`` (a, b); nodes with equal labels are connected.
+
+    Much cheaper than ``components``, but a component may have several labels.  Stars that
+    share their centres mostly have one.
+    """
+    return _followed(_pointers(edges)).select("node", F.col("top").alias("label"))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, label) for every node of ``edges`` (a, b); the label is its component's smallest node.
 
@@ -16,11 +37,9 @@ def components(edges: DataFrame) -> DataFrame:
     """
     labels, edges = None, checkpoint(edges.select("a", "b").where("a != b").distinct())
     while labels is None or edges.limit(1).count():
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        up = checkpoint(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("top")))
+        up = _pointers(edges)
         while True:
-            over = up.select(F.col("node").alias("top"), F.col("top").alias("next"))
-            up = checkpoint(up.join(over, "top").select("node", F.col("next").alias("top"), (F.col("next") != F.col("top")).alias("moved")))
+            up = _followed(up)
             moved, up = up.where("moved").limit(1).count(), up.drop("moved")
             if not moved:
                 break

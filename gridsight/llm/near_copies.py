@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridsight.llm.components import components
+from gridsight.llm.components import components, nearby_labels
 from gridsight.operators.joins import checked_broadcast
 from gridsight.session import checkpoint
 
@@ -177,6 +177,7 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", sim
 
     links = bands.select(F.col("rep").alias("a"), F.col("rep").alias("b")).limit(0)
     labels = links.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    whole = True  # whether the labels name whole classes
     for round_ in range(HUB_ROUNDS + 1):
         # bands whose members are of one class already are done
         now = bands.join(labels.withColumnRenamed("node", "rep"), "rep", "left").withColumn("label", F.coalesce("label", "rep"))
@@ -193,8 +194,10 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", sim
         pairs = checkpoint(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         new = linked(pairs)
         if new.limit(1).count():
-            links = links.unionByName(new)
-            labels = components(links)
+            links, whole = links.unionByName(new), False
+        # whole classes are needed only where all pairs are looked at, and for the result
+        if not whole:
+            labels, whole = (nearby_labels(links), False) if round_ < HUB_ROUNDS - 1 else (components(links), True)
 
     found = members.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select("doc", F.coalesce("label", "rep").alias("class_id"))
     sizes = found.groupBy("class_id").agg(F.count("*").alias("class_size"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridsight.llm import chat, line_runs, near_copies, sharding, vector_search, winnowing
-from gridsight.llm.components import components
+from gridsight.llm.components import components, nearby_labels
 
 
 def documents(spark, texts):
@@ -39,6 +39,12 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 120)}
 
 
+def test_nearby_labels_join_only_connected_nodes(spark):
+    edges = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 120)]
+    got = {r.node: r.label for r in nearby_labels(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert got == {i: max(0, i - 2) for i in range(41)} | {i: 100 for i in range(100, 120)}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng, errors = random.Random(3), []
     for _ in range(600):  # no shingle comes in two samples, so their errors are independent
