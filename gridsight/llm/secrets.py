@@ -150,7 +150,7 @@ def scan(text: str, plain: list[tuple[str, int, int]] | None = None) -> list[tup
     A secret of a decoded layer has the span of the characters that it was decoded from.
     ``plain``: what ``find`` gives for the text, if that is known.
     """
-    found, seen, work = set(find(text) if plain is None else plain), {text}, deque([Layer(text, None)])
+    found, seen, work = set(find(text) if plain is None else plain), {(text, (0, len(text)))}, deque([Layer(text, None)])
     while work:
         layer = work.popleft()
         if layer.origins is not None:
@@ -170,8 +170,11 @@ def scan(text: str, plain: list[tuple[str, int, int]] | None = None) -> list[tup
             if decoded:
                 new.append(Layer(decoded, [(0, span)]))
         for inner in new:
-            if inner is not None and inner.text not in seen:  # a text met before gives nothing new
-                seen.add(inner.text)
+            if inner is None:
+                continue
+            met = inner.text, inner.source(0, len(inner.text))
+            if met not in seen:  # only the same text from the same place gives nothing new
+                seen.add(met)
                 work.append(inner)
     order = {kind: i for i, kind in enumerate((*KINDS, "packed"))}
     return sorted(found, key=lambda f: (f[1], order[f[0]], f[2]))

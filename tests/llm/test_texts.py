@@ -93,6 +93,15 @@ def test_secrets_in_encoded_layers():
     assert ("assign", 0, len(escaped)) in secrets.scan(escaped)
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    layer = base64.b64encode(SECRET.encode()).decode()
+    n = len(layer)
+    assert secrets.scan(f"{layer} and {layer}") == [("assign", 0, n), ("assign", n + 5, 2 * n + 5)]
+    twice = base64.b64encode(layer.encode()).decode()
+    n = len(twice)
+    assert secrets.scan(f"{twice} and {twice}") == [("assign", 0, n), ("assign", n + 5, 2 * n + 5)]
+
+
 def test_plain_secrets_keep_their_rules():
     assert secrets.find("secret=short: abcdefghijklmnop") == []  # the failing match takes the text up to its end
     assert secrets.find("AKIA" + "A" * 14) == [("access", 0, 18)]
