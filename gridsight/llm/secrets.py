@@ -9,7 +9,6 @@ by the same patterns, and what is found is mapped back to the characters of the
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
@@ -29,14 +28,21 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+_FORM = re.compile(r"(?:%[0-9A-Fa-f]{2}|\+)+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}={0,2}")
 
-_CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f]")
+#: Single-byte characters of UTF-16 text, in either byte order.
+_WIDE = re.compile(r"(?:[\t\n\r -~]\x00){8,}")
+_PACKED = re.compile(r"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
 
 #: A layer that decompresses to more characters than this is not unpacked: such a stretch
 #: is reported as a finding of the kind ``packed`` so that nobody takes it for searched.
+#: The same holds for data that are compressed more often than ``MAX_NESTED`` times.
 MAX_UNPACKED = 64 << 20
+MAX_NESTED = 16
+#: Bytes unpacked at a time: of damaged data, what lies so far before the damage is lost at most.
+_CHUNK = 256
 
 Span = tuple[int, int]
 
@@ -50,73 +56,103 @@ def find(text: str) -> list[tuple[str, int, int]]:
 
 
 class Layer:
-    """A decoded text and, for each of its characters, the stretch of the first layer it stems from."""
+    """A decoded text and, for each of its characters, the stretch of the first layer it stems from.
 
-    def __init__(self, text: str, origins: list[tuple[int, Span]] | None):
+    Decoded bytes stand in it as the characters of the same numbers (Latin-1).  All patterns
+    are ASCII, so they match in UTF-8 text as well, and no byte is lost for the next decoder.
+    """
+
+    def __init__(self, text: str, origins: list[tuple[int, Span, bool]] | None, nested: int = 0):
         self.text = text
-        self.origins = origins  # (first character, stretch) of each piece; None: the first layer
+        self.origins = origins  # (first character, stretch, not encoded) of each piece; None: the first layer
+        self.nested = nested  # how often the text was compressed
+
+    def _pieces(self, start: int, end: int):
+        """(stretch, not encoded) of the part of every piece that lies between two characters."""
+        for i, (first, (a, b), plain) in enumerate(self.origins):
+            last = self.origins[i + 1][0] if i + 1 < len(self.origins) else len(self.text)
+            if first < end and last > start:
+                yield ((a + max(0, start - first), a + min(last, end) - first) if plain else (a, b)), plain
 
     def source(self, start: int, end: int) -> Span:
         if self.origins is None:
             return start, end
-        spans = []
-        for i, (first, (a, b)) in enumerate(self.origins):
-            last = self.origins[i + 1][0] if i + 1 < len(self.origins) else len(self.text)
-            if first < end and last > start:
-                plain = b - a == last - first  # characters that were not encoded map one to one
-                spans.append((a + max(0, start - first), a + min(last, end) - first) if plain else (a, b))
+        spans = [span for span, _ in self._pieces(start, end)]
         return min(a for a, _ in spans), max(b for _, b in spans)
 
-
-def _as_text(data: bytes) -> str | None:
-    """Decoded bytes if they are text: UTF-8 without control characters."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and not _CONTROL.search(text) else None
+    def is_plain(self, start: int, end: int) -> bool:
+        """Whether these characters stand in the first layer as they are, side by side."""
+        if self.origins is None:
+            return True
+        a, b = self.source(start, end)
+        return b - a == end - start and all(plain for _, plain in self._pieces(start, end))
 
 
 class TooLarge(Exception):
     pass
 
 
-def _unpack(data: bytes) -> bytes | None:
-    """The content of gzip, zlib, bzip2 or xz data; None if it is none of these or is damaged."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        reader = zlib.decompressobj(wbits=47)
-    elif data[:3] == b"BZh":
-        reader = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        reader = lzma.LZMADecompressor(memlimit=256 << 20)
-    else:
+def _reader(start: str):
+    """A decompressor for data that start like this; None if they aren't compressed."""
+    if not _PACKED.match(start):
         return None
-    try:
-        out = reader.decompress(data, MAX_UNPACKED + 1)
-    except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
-        return None
-    if len(out) > MAX_UNPACKED:
-        raise TooLarge
-    return out if reader.eof else None
+    if start[0] == "B":
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor(memlimit=256 << 20) if start[0] == "\xfd" else zlib.decompressobj(wbits=47)
+
+
+def _unpack(text: str, start: int) -> tuple[str, int]:
+    """The content of the gzip, zlib, bzip2 or xz data at ``start``, joined members included, and their end.
+
+    Of data that are cut off or damaged, the content up to there is given.
+    """
+    out, size, at = [], 0, start
+    while reader := _reader(text[at : at + 6]):
+        while not reader.eof and at < len(text):
+            data = text[at : at + _CHUNK].encode("latin-1", "replace")
+            try:
+                out.append(reader.decompress(data, MAX_UNPACKED + 1 - size))
+            except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
+                return b"".join(out).decode("latin-1"), at
+            size += len(out[-1])
+            if size > MAX_UNPACKED:
+                raise TooLarge
+            at += len(data) - len(reader.unused_data)
+        if not reader.eof:
+            break
+    return b"".join(out).decode("latin-1"), at
+
+
+def _unpacked(layer: Layer, found: set) -> list[Layer]:
+    """A layer for each stretch of compressed data; those that are too large are added to ``found``."""
+    new, at = [], 0
+    while m := _PACKED.search(layer.text, at):
+        at = m.end()
+        try:
+            content, end = _unpack(layer.text, m.start())
+            if content and layer.nested == MAX_NESTED:
+                raise TooLarge
+        except TooLarge:
+            found.add(("packed", *layer.source(m.start(), len(layer.text))))
+            continue
+        if content:
+            new.append(Layer(content, [(0, layer.source(m.start(), end), False)], layer.nested + 1))
+            at = max(at, end)
+    return new
 
 
 def _decode_base64(run: str) -> str | None:
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
     if len(body) % 4 == 1:
         return None
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-    except binascii.Error:
-        return None
-    for _ in range(16):  # compressed data may be compressed again
-        inner = _unpack(data)
-        if inner is None:
-            break
-        data = inner
-    return _as_text(data)
+    return base64.b64decode(body + "=" * (-len(body) % 4)).decode("latin-1")
 
 
-def _unescape(run: str) -> str | None:
+def _unquote(run: str) -> str:
+    return unquote_to_bytes(run).decode("latin-1")
+
+
+def _unescape(run: str) -> str:
     units = b"".join(int(run[i + 2 : i + 6], 16).to_bytes(2, "little") for i in range(0, len(run), 6))
     return units.decode("utf-16-le", "replace")
 
@@ -124,24 +160,22 @@ def _unescape(run: str) -> str | None:
 def _rewritten(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     """The whole layer with every match decoded in place, so that secrets may cross its edges."""
     pieces, origins, at, length = [], [], 0, 0
+
+    def add(piece: str, start: int, end: int, decoded: bool) -> None:
+        nonlocal length
+        if piece:
+            pieces.append(piece)
+            origins.append((length, layer.source(start, end), not decoded and layer.is_plain(start, end)))
+            length += len(piece)
+
     for m in pattern.finditer(layer.text):
-        new = decode(m[0])
-        if new is None:
-            continue
-        for piece, span in ((layer.text[at : m.start()], (at, m.start())), (new, m.span())):
-            if piece:
-                pieces.append(piece)
-                origins.append((length, span))
-                length += len(piece)
+        add(layer.text[at : m.start()], at, m.start(), False)
+        add(decode(m[0]), *m.span(), True)
         at = m.end()
-    if not pieces:
+    if not at:
         return None
-    if at < len(layer.text):
-        pieces.append(layer.text[at:])
-        origins.append((length, (at, len(layer.text))))
-    if layer.origins is not None:
-        origins = [(first, layer.source(*span)) for first, span in origins]
-    return Layer("".join(pieces), origins)
+    add(layer.text[at:], at, len(layer.text), False)
+    return Layer("".join(pieces), origins, layer.nested)
 
 
 def scan(text: str, plain: list[tuple[str, int, int]] | None = None) -> list[tuple[str, int, int]]:
@@ -155,20 +189,19 @@ def scan(text: str, plain: list[tuple[str, int, int]] | None = None) -> list[tup
         layer = work.popleft()
         if layer.origins is not None:
             found |= {(kind, *layer.source(a, b)) for kind, a, b in find(layer.text)}
-        new = []
+        new = [] if layer.origins is None else _unpacked(layer, found)
         if "%" in layer.text:
-            new.append(_rewritten(layer, _URL, lambda run: _as_text(unquote_to_bytes(run))))
+            new.append(_rewritten(layer, _URL, _unquote))
+            if "+" in layer.text and new[-1] and _PACKED.search(new[-1].text):  # in form data, blanks are written so
+                new.append(_rewritten(layer, _FORM, lambda run: _unquote(run.replace("+", " "))))
         if "\\u" in layer.text:
             new.append(_rewritten(layer, _UNICODE, _unescape))
+        if "\0" in layer.text:
+            new.append(_rewritten(layer, _WIDE, lambda run: run.replace("\0", "")))
         for m in _BASE64.finditer(layer.text):
-            span = layer.source(*m.span())
-            try:
-                decoded = _decode_base64(m[0])
-            except TooLarge:
-                found.add(("packed", *span))
-                continue
+            decoded = _decode_base64(m[0])
             if decoded:
-                new.append(Layer(decoded, [(0, span)]))
+                new.append(Layer(decoded, [(0, layer.source(*m.span()), False)], layer.nested))
         for inner in new:
             if inner is None:
                 continue

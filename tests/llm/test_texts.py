@@ -1,10 +1,13 @@
 """Text operators against the tokenizer library, round trips and plain versions."""
 
 import base64
+import bz2
 import gzip
+import lzma
 import os
 import random
-from urllib.parse import quote
+import zlib
+from urllib.parse import quote, quote_plus
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +105,30 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert secrets.scan(f"{twice} and {twice}") == [("assign", 0, n), ("assign", n + 5, 2 * n + 5)]
 
 
+def test_decoded_bytes_of_all_kinds_are_searched():
+    found = lambda text: [(a, b) for kind, a, b in secrets.scan(text) if kind == "assign"]
+    encoded = lambda data: base64.b64encode(data).decode()
+    wide = [f"run 漢 {SECRET} 漢".encode(code) for code in ("utf-16", "utf-16-le", "utf-16-be")]
+    packed = [f(SECRET.encode()) for f in (gzip.compress, zlib.compress, bz2.compress, lzma.compress)]
+    joined = [f(b"first") + f(SECRET.encode()) for f in (gzip.compress, bz2.compress, lzma.compress)]
+    for data in (*wide, *packed, *joined, f"café {SECRET}".encode("latin-1"), f"\x1b[1m{SECRET}\x1b[0m".encode()):
+        assert found(f"a: {encoded(data)} b") == [(3, 3 + len(encoded(data)))], data
+        escaped = "".join(f"%{byte:02X}" for byte in data)
+        assert found(f"a: {escaped} b") == [(3, 3 + len(escaped))], data
+        for text in (quote(data), quote_plus(data)):
+            assert found(f"a: {text} b"), data
+    assert found(encoded(gzip.compress(SECRET.encode())[:-8]))  # cut off
+    escaped = "".join(f"%{byte:02X}" for byte in b"\0" + SECRET.encode() + b"\0")
+    assert found(escaped) == [(0, len(escaped))]
+
+
+def test_data_that_unpack_too_far_are_reported(monkeypatch):
+    monkeypatch.setattr(secrets, "MAX_UNPACKED", 1000)
+    layer = base64.b64encode(gzip.compress(b" " * 1001)).decode()
+    assert secrets.scan(f"a: {layer} b") == [("packed", 3, 3 + len(layer))]
+    assert secrets.scan(base64.b64encode(gzip.compress(b" " * 1000)).decode()) == []
+
+
 def test_plain_secrets_keep_their_rules():
     assert secrets.find("secret=short: abcdefghijklmnop") == []  # the failing match takes the text up to its end
     assert secrets.find("AKIA" + "A" * 14) == [("access", 0, 18)]
