@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import base64
 import bz2
+import itertools
 import lzma
 import re
 import zlib
+from bisect import bisect_right
 from collections import deque
 from urllib.parse import unquote_to_bytes
 
@@ -28,9 +30,14 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_FORM = re.compile(r"(?:%[0-9A-Fa-f]{2}|\+)+")
+_FORM = re.compile(r"(?<![\w.~*%+-])(?=[\w.~*+-]*+%[0-9A-Fa-f]{2})[\w.~*%+-]{12,}", re.ASCII)
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_BREAK = re.compile(r"[ \t]*+(?:\r?\n|(?:\\r)?\\n)[ \t]*+")  # or its escape, as in JSON
+#: Base64 on one or more lines; the first may be short, as other text can stand before it.
+_BASE64 = re.compile(
+    rf"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{{16,}}+|[A-Za-z0-9+/_-]++(?={_BREAK.pattern}[A-Za-z0-9+/_-]{{16}}))"
+    rf"(?:{_BREAK.pattern}[A-Za-z0-9+/_-]++)*={{0,2}}"
+)
 
 #: Single-byte characters of UTF-16 text, in either byte order.
 _WIDE = re.compile(r"(?:[\t\n\r -~]\x00){8,}")
@@ -69,9 +76,12 @@ class Layer:
 
     def _pieces(self, start: int, end: int):
         """(stretch, not encoded) of the part of every piece that lies between two characters."""
-        for i, (first, (a, b), plain) in enumerate(self.origins):
+        for i in range(max(0, bisect_right(self.origins, start, key=lambda o: o[0]) - 1), len(self.origins)):
+            first, (a, b), plain = self.origins[i]
+            if first >= end:
+                break
             last = self.origins[i + 1][0] if i + 1 < len(self.origins) else len(self.text)
-            if first < end and last > start:
+            if last > start:
                 yield ((a + max(0, start - first), a + min(last, end) - first) if plain else (a, b)), plain
 
     def source(self, start: int, end: int) -> Span:
@@ -141,11 +151,35 @@ def _unpacked(layer: Layer, found: set) -> list[Layer]:
     return new
 
 
-def _decode_base64(run: str) -> str | None:
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
-    return base64.b64decode(body + "=" * (-len(body) % 4)).decode("latin-1")
+def _decode_base64(layer: Layer, lines: list[Span], starts: int = 4) -> list[Layer]:
+    """What the joined lines hold if they are base64.
+
+    A path, a name or a word on a line of its own can stand before the encoded data and
+    look like a part of them, so decoding starts at each of the first four characters.
+    """
+    run = "".join(layer.text[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
+    spans = [layer.source(*line) for line in lines]
+    firsts = list(itertools.accumulate((b - a for a, b in lines[:-1]), initial=0))
+    new = []
+    for skipped in range(starts):
+        body = run[skipped : len(run) - ((len(run) - skipped) % 4 == 1)]
+        text = base64.b64decode(body + "=" * (-len(body) % 4)).decode("latin-1")
+        origins = [(max(0, first - skipped) * 3 // 4, span, False) for first, span in zip(firsts, spans)]
+        new.append(Layer(text, origins, layer.nested))
+    return new
+
+
+def _base64_layers(layer: Layer) -> list[Layer]:
+    new = []
+    for m in _BASE64.finditer(layer.text):
+        edges = [m.start(), *itertools.chain(*(b.span() for b in _BREAK.finditer(layer.text, *m.span()))), m.end()]
+        lines = list(zip(edges[::2], edges[1::2]))
+        new += _decode_base64(layer, lines)
+        if len(lines) > 1:  # each line may also be encoded by itself
+            for line in lines:
+                if line[1] - line[0] >= 16:
+                    new += _decode_base64(layer, [line], starts=1)
+    return new
 
 
 def _unquote(run: str) -> str:
@@ -192,16 +226,13 @@ def scan(text: str, plain: list[tuple[str, int, int]] | None = None) -> list[tup
         new = [] if layer.origins is None else _unpacked(layer, found)
         if "%" in layer.text:
             new.append(_rewritten(layer, _URL, _unquote))
-            if "+" in layer.text and new[-1] and _PACKED.search(new[-1].text):  # in form data, blanks are written so
+            if "+" in layer.text and new[-1] and _PACKED.search(new[-1].text):  # form data have + for blanks
                 new.append(_rewritten(layer, _FORM, lambda run: _unquote(run.replace("+", " "))))
         if "\\u" in layer.text:
             new.append(_rewritten(layer, _UNICODE, _unescape))
         if "\0" in layer.text:
             new.append(_rewritten(layer, _WIDE, lambda run: run.replace("\0", "")))
-        for m in _BASE64.finditer(layer.text):
-            decoded = _decode_base64(m[0])
-            if decoded:
-                new.append(Layer(decoded, [(0, layer.source(*m.span()), False)], layer.nested))
+        new += _base64_layers(layer)
         for inner in new:
             if inner is None:
                 continue

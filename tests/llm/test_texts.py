@@ -105,6 +105,25 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert secrets.scan(f"{twice} and {twice}") == [("assign", 0, n), ("assign", n + 5, 2 * n + 5)]
 
 
+def test_base64_after_other_text_and_over_several_lines():
+    layer = base64.b64encode(f"see {SECRET} there".encode()).decode()
+    for before in ("blob=", "?data=", "/v1/", "--data-"):
+        found = secrets.scan(f"{before}{layer}&x")
+        assert any(kind == "assign" and a <= len(before) and b == len(before) + len(layer) for kind, a, b in found), before
+    random_bytes = random.Random(3).randbytes(300)
+    for width in (64, 76):
+        for data in (b"." * (width * 3 // 4 - 10) + SECRET.encode() + b" " * 100, gzip.compress(random_bytes + SECRET.encode())):
+            layer = base64.b64encode(data).decode()
+            lines = [layer[i : i + width] for i in range(0, len(layer), width)]
+            for line_break in ("\n", "\r\n", "\n    ", "\\n"):
+                for before in ("", "blob=", "a: ", "key\n"):
+                    text = before + line_break.join(lines)
+                    end = len(text) if data[0] == 0x1F else len(before + line_break.join(lines[:2]))
+                    assert any(k == "assign" and a <= len(before) and b == end for k, a, b in secrets.scan(text + " b")), text
+    one_per_line = "\n".join([base64.b64encode(f"{SECRET}.".encode()).decode()] * 3)
+    assert len({a for _, a, _ in secrets.scan(one_per_line)}) == 3
+
+
 def test_decoded_bytes_of_all_kinds_are_searched():
     found = lambda text: [(a, b) for kind, a, b in secrets.scan(text) if kind == "assign"]
     encoded = lambda data: base64.b64encode(data).decode()
