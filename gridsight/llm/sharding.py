@@ -99,6 +99,14 @@ def next_version(spark: SparkSession, path: str) -> int:
     return version
 
 
+def newest_map(spark: SparkSession, path: str) -> list[int]:
+    """The shard of each slot in the last version that was written to its end; empty if there is none."""
+    for version in range(next_version(spark, path) - 1, 0, -1):
+        if path_exists(spark, f"{path}/version={version}/_SUCCESS"):
+            return [row.shard for row in load_map(spark, path, version).orderBy("virtual_slot").collect()]
+    return []
+
+
 def place(records: DataFrame, slot_map: DataFrame, key: str) -> DataFrame:
     """Add each record's shard and its position there, counted from 0 without gaps.
 
@@ -115,13 +123,16 @@ def shard_documents(docs: DataFrame, map_path: str, n_shards: int, *, key: str =
     """(key, size, text_crc32, virtual_slot, shard, position) of every document.
 
     Shards hold nearly equal sums of ``size``, the bytes of a text and 16 more.  A null
-    text has no bytes.  The map is stored below ``map_path`` as its next version.  Equal
-    keys share a slot; other columns are ignored.
+    text has no bytes.  The newest map below ``map_path`` is edited to even out the shards,
+    so most documents stay where they are, and stored as the next version; ``n_slots`` is
+    only for the first one.  Equal keys share a slot; other columns are ignored.
     """
+    stored = newest_map(docs.sparkSession, map_path)
+    n_slots = len(stored) or n_slots
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 16
     crc = F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary"))
     records = docs.select(key, size.alias("size"), crc.alias("text_crc32"), slot_of(key, n_slots).alias("virtual_slot"))
     loads = slot_loads(docs.select(size.alias("size"), slot_of(key, n_slots).alias("virtual_slot")), n_slots)
-    shards = first_map(loads, n_shards)
+    shards = rebalanced(stored, loads, n_shards) if stored else first_map(loads, n_shards)
     slot_map = store_map(docs.sparkSession, map_path, next_version(docs.sparkSession, map_path), shards, loads)
     return place(records, slot_map, key)

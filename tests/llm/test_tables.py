@@ -147,3 +147,14 @@ def test_shards_are_even_and_rebalancing_moves_little(spark, tmp_path):
     filled = [sum(x.bytes for x, shard in zip(loads, after) if shard == s) for s in range(6)]
     assert max(filled) - min(filled) < 100
     assert sharding.next_version(spark, str(tmp_path / "map")) == 2
+
+
+def test_documents_keep_their_shards_as_the_corpus_grows(spark, tmp_path):
+    rng = random.Random(9)
+    texts = ["x" * rng.randrange(3000) for _ in range(900)]
+    shards = lambda n, **more: {r.doc_id: (r.shard, r.size) for r in sharding.shard_documents(documents(spark, texts[:n]), str(tmp_path / "map"), 5, **more).collect()}
+    before, after = shards(800), shards(900, n_slots=100)
+    assert sum(before[i] != after[i] for i in before) < 80
+    held = [sum(size for shard, size in after.values() if shard == s) for s in range(5)]
+    assert len(after) == 900 and max(held) - min(held) < 3000
+    assert sharding.next_version(spark, str(tmp_path / "map")) == 3
