@@ -40,8 +40,11 @@ def words(text: str | Column) -> Column:
 
 
 def _folded_words(text: str | Column) -> Column:
-    """Words as in ``words`` but with all letters in lower case: faster, and equal words stay equal."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
+    """Words as in ``words`` but with all letters in lower case: faster, and equal words stay equal.
+
+    The lower case of a Greek capital sigma depends on what follows, so both forms become one.
+    """
+    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("ς"), F.lit("σ")), F.lit(_WORD), F.lit(0))
 
 
 def _starts(words: Column, length: int) -> Column:

@@ -108,6 +108,12 @@ def test_benchmark_passages(spark):
     assert {n for n, _ in (tuple(r)[1:] for r in winnowing.contamination(documents(spark, texts), table.limit(0)).select("doc_id", "n_hit", "item_ids").collect())} == {0}
 
 
+def test_benchmark_passages_in_greek_capitals(spark):
+    table = spark.createDataFrame([(0, "ΟΔΟΣ ΤΗΣ ΠΟΛΗΣ")], "item_id long, text string")
+    got = winnowing.contamination(documents(spark, ["ΟΔΟΣ.ΤΗΣ.ΠΟΛΗΣ", "ΟΔΟΣ ΤΗΣ"]), table).orderBy("doc_id").collect()
+    assert [(r.n_hit, r.item_ids) for r in got] == [(3, ["0"]), (0, [])]
+
+
 @pytest.mark.parametrize("k", [3, 60])
 def test_nearest_vectors_are_exact(spark, k):
     rng = np.random.default_rng(7)
