@@ -10,12 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsight.llm import language, line_runs, near_copies, pieces, secrets, sharding, token_counts, vector_search, winnowing
+from gridsight.llm import byte_pairs, language, line_runs, near_copies, pieces, secrets, sharding, token_counts, vector_search, winnowing
 from gridsight.session import new_output_dir
 from gridsight.sources.tables import table_path
 
 #: Tokenizer files by name, in the tokenizer folder.
-TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
+TOKENIZER, PIECE_MODEL, WORD_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model", "word_bpe_49k.json"
 
 #: Nearest vectors listed for each query vector.
 NEIGHBOURS = 20
@@ -117,3 +117,16 @@ def pieces_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None =
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     decoded = pieces.decode(pieces.encode(docs, model), model)
     return decoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+
+
+def byte_pairs_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's tokens and of the text that they decode to, to compare two encoders by."""
+    definition = tokenizer_file(WORD_TOKENIZER, tokenizer_dir).decode()
+    docs = read(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    decoded = byte_pairs.decode(byte_pairs.encode(docs, definition).drop("text"), definition)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
