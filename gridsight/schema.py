@@ -81,6 +81,16 @@ FREQ_SCHEMA = T.StructType(
     ]
 )
 
+RECORDING_SCHEMA = T.StructType(
+    [
+        T.StructField("area_id", T.LongType()),
+        T.StructField("recorder_id", T.StringType()),
+        T.StructField("seq_no", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("va", T.DoubleType()),
+    ]
+)
+
 INDICATOR_SCHEMA = T.StructType(
     [
         T.StructField("area_id", T.LongType()),

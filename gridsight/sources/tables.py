@@ -73,6 +73,12 @@ def read_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_doubles(df, ["va"])
 
 
+def read_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``recorder_readings`` as stored, NaN readings as null."""
+    df = validate(spark.read.parquet(table_path(tables_dir, "recorder_readings")), S.RECORDING_SCHEMA, "recorder_readings")
+    return clean_doubles(df, ["va"])
+
+
 def read_indicator(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``indicator_minutes`` as stored, NaN as null."""
     df = validate(spark.read.parquet(table_path(tables_dir, "indicator_minutes")), S.INDICATOR_SCHEMA, "indicator_minutes")

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-GRID_TABLES = ["grid_areas", "balance_quarters", "freq_samples", "indicator_minutes", "public_holidays", "feed_lines"]
+GRID_TABLES = ["grid_areas", "balance_quarters", "freq_samples", "recorder_readings", "indicator_minutes", "public_holidays", "feed_lines"]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
