@@ -80,21 +80,23 @@ def approx_bucket_quantiles(freq: DataFrame) -> DataFrame:
     return bucket_aggregate(head_filter(freq), banded_deviation(), {"dev_q20": "q20", "dev_q80": "q80", "n_samples": "count"})
 
 
-def frequency_features(freq: DataFrame, zones: DataFrame) -> DataFrame:
+def frequency_features(freq: DataFrame, zones: DataFrame, learn: Column | None = None) -> DataFrame:
     """Quarter-hour frequency features from minute-of-hour normalised deviations.
 
     d = deadbanded deviation; m = the area's mean of d per local minute of the hour over
     all its distinct samples (head or not); r = d / (m + 0.1).  Per bucket head:
-    frequency_q80, frequency_q20, frequency_mean and frequency_std of r.
+    frequency_q80, frequency_q20, frequency_mean and frequency_std of r.  With ``learn``, only
+    samples that meet it enter the means.
     """
     samples = attach_zone(freq, zones).withColumn("_minute", F.minute(local_wall("ts", "tz"))).drop("tz")
     samples = samples.withColumns({"_d": banded_deviation(), "bucket": floor_raster("ts")})
     # The repeat removal combines copies map-side before the shuffle.
     distinct = samples.distinct()
     # The minute-of-hour profile: at most 60 rows per area, pre-aggregated map-side.
-    profile = distinct.groupBy("area_id", "_minute").agg(F.avg("_d").alias("_m"))
+    profile = (distinct if learn is None else distinct.where(learn)).groupBy("area_id", "_minute").agg(F.avg("_d").alias("_m"))
     head = distinct.where(in_bucket_head("ts"))
-    ratio = head.join(bounded_broadcast(profile, 60 * area_count(zones)), ["area_id", "_minute"]).withColumn("_r", eps_ratio("_d", "_m"))
+    known = head.join(bounded_broadcast(profile, 60 * area_count(zones)), ["area_id", "_minute"], "inner" if learn is None else "left")
+    ratio = known.withColumn("_r", eps_ratio("_d", "_m"))
     return bucket_aggregate(
         ratio,
         F.col("_r"),

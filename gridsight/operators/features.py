@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from gridsight.operators import calendar, impute, seasonal
@@ -34,6 +34,7 @@ def feature_table(
     holidays: list[dt.date] | None = None,
     eps: float = 0.1,
     cut_lineage: bool = True,
+    learn: Column | None = None,
 ) -> DataFrame:
     """Build the model table from current balance rows and the raw frequency and indicator rows.
 
@@ -42,6 +43,7 @@ def feature_table(
     value is a small aggregate joined back onto its own input; to keep that input from
     being recomputed (and the plan from doubling at every step) the lagged rows and the
     joined rows are checkpointed to the shared folder when ``cut_lineage`` is set.
+    With ``learn``, a condition on ``ts``, statistics come only from the rows that meet it.
     """
     wide = sum_components(current)
     lagged = lag_features(wide).drop("published_at")
@@ -49,15 +51,15 @@ def feature_table(
         lagged = checkpoint(lagged)
     with_zone = attach_zone(lagged, zones)
     measures = [c for c in lagged.columns if c not in KEYS]
-    normalized = seasonal.seasonal_normalize_chain(with_zone, measures, eps=eps, n_groups=area_count(zones))
+    normalized = seasonal.seasonal_normalize_chain(with_zone, measures, eps=eps, n_groups=area_count(zones), learn=learn)
     flagged = calendar.holiday_flag(normalized, holidays)
-    freq_feat = frequency_features(freq, zones)
+    freq_feat = frequency_features(freq, zones, learn)
     ind_feat = indicator_features(indicator, zones)
     joined = flagged.join(freq_feat, KEYS, "left").join(ind_feat, KEYS, "left")
     if cut_lineage:
         joined = checkpoint(joined)
     fill = [f.name for f in joined.schema.fields if f.name not in KEYS + ["tz"] and isinstance(f.dataType, T.DoubleType)]
-    filled = impute.impute_mean(joined, fill, n_groups=area_count(zones))
+    filled = impute.impute_mean(joined, fill, n_groups=area_count(zones), learn=learn)
     encoded = calendar.temporal_encoding(filled)
     return encoded.select(*table_columns(current.columns))
 

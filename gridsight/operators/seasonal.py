@@ -87,9 +87,13 @@ def seasonal_normalize(
     eps: float = 0.1,
     tz: str = "tz",
     n_groups: int | None = None,
+    learn: Column | None = None,
 ) -> DataFrame:
     """Normalise measures by their own seasonal means (profile from ``df`` itself).
 
+    With ``learn``, only rows that meet it enter the profile; a measure whose group and key
+    have no such row becomes null.
+
     The profile is one map of means per group and key, from a single aggregate.
     ``n_groups`` bounds the number of groups (areas); with it the profile's size is
     bounded by the number of key values per group and broadcast when small.
@@ -97,12 +101,12 @@ def seasonal_normalize(
     scaled = [m for m in measures if not is_exempt(m)]
     kc = seasonal_key_columns(list(keys), tz)
     keyed = df.withColumns(kc)
-    means = mean_map(keyed, [*group, *kc.keys()], scaled)
+    means = mean_map(keyed if learn is None else keyed.where(learn), [*group, *kc.keys()], scaled)
     # widen on the small profile table, so each row meets plain columns, not map lookups
     profile = means.select(*group, *kc.keys(), *[F.col("_means")[m].alias(f"_mean_{m}") for m in scaled])
     if n_groups is not None:
         profile = bounded_broadcast(profile, n_groups * key_cardinality(keys))
-    joined = keyed.join(profile, [*group, *kc.keys()])
+    joined = keyed.join(profile, [*group, *kc.keys()], "inner" if learn is None else "left")
     out = joined.withColumns({m: eps_ratio(m, f"_mean_{m}", eps) for m in scaled})
     return out.select(*df.columns)
 
@@ -123,7 +127,8 @@ def seasonal_normalize_chain(
     eps: float = 0.1,
     tz: str = "tz",
     n_groups: int | None = None,
+    learn: Column | None = None,
 ) -> DataFrame:
     """Normalise by local time of day, then the results by local weekday."""
-    by_time = seasonal_normalize(df, measures, ["hour", "minute"], group, eps, tz, n_groups)
-    return seasonal_normalize(by_time, measures, ["dayofweek"], group, eps, tz, n_groups)
+    by_time = seasonal_normalize(df, measures, ["hour", "minute"], group, eps, tz, n_groups, learn)
+    return seasonal_normalize(by_time, measures, ["dayofweek"], group, eps, tz, n_groups, learn)

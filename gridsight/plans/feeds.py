@@ -79,16 +79,16 @@ def csv_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
 
     Area ids come from ``grid_areas`` by code (unknown codes drop out).  A balance row's
     publication time is its delivery's landing time, so the latest delivery wins per
-    (area_id, ts).
+    (area_id, ts); of those that landed together, the last file name and line do.
     """
     use_utc(spark)
     lines = tables.read_feed(spark, tables_dir)
     codes = checked_broadcast(tables.read_areas(spark, tables_dir).select("area_code", "area_id"))
     parsed = {k: feed.parse_kind(lines, k).where(F.col("reason").isNull()).join(codes, "area_code") for k in feed.KIND_COLUMNS}
-    main = parsed["main"].select("area_id", "ts", F.col("landed_at").alias("published_at"), *feed.KIND_COLUMNS["main"][1:])
+    main = parsed["main"].select("area_id", "ts", F.col("landed_at").alias("published_at"), "file_name", "line_no", *feed.KIND_COLUMNS["main"][1:])
     freq = parsed["frequency"].select("area_id", "ts", "va", "file_name", "line_no")
     ind = parsed["indicator"].select("area_id", "ts", "indicator")
-    return current_balance(main), freq, ind
+    return current_balance(main).drop("file_name", "line_no"), freq, ind
 
 
 def csv_feature_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from gridsight.plans import feeds
+from gridsight.schema import FEED_SCHEMA
 from gridsight.sources.feed import KIND_COLUMNS
 
 TS_LOCAL = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?[+-]\d{2}:\d{2}$")
@@ -155,3 +156,17 @@ def test_schema_inference_keeps_all_columns_after_a_junk_first_line(spark, tmp_p
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "feed_lines.parquet"))
     df = feeds.csv_schema_inference_job(spark, str(tmp_path), "frequency")
     assert df.columns == ["ts", "va"] and [r["va"] for r in df.collect()] == [49.99]
+
+
+def test_of_deliveries_landed_together_the_last_file_counts(spark, tmp_path):
+    names = feeds.feed.KIND_COLUMNS["main"]
+    # made up for the test: a.csv has the greater values
+    texts = {"a.csv": 9, "b.csv": 1}
+    lines = [
+        (i, "X", "main", name, n, text, dt.datetime(2024, 1, 2))
+        for i, (name, value) in enumerate(texts.items())
+        for n, text in [(1, ",".join(names)), (2, ",".join(["2024-01-01T00:00:00Z", *[str(value)] * (len(names) - 1)]))]
+    ]
+    spark.createDataFrame(lines, FEED_SCHEMA).write.parquet(str(tmp_path / "feed_lines.parquet"))
+    spark.createDataFrame([("X", 1, "DE", "UTC")], "area_code string, area_id long, country string, tz string").write.parquet(str(tmp_path / "grid_areas.parquet"))
+    assert feeds.csv_inputs(spark, str(tmp_path))[0].first().solar == 1.0
