@@ -7,7 +7,6 @@ column per bucket, so its size doesn't depend on the corpus, and it is sent to a
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,8 +22,6 @@ MAX_GRAM = 3
 MAX_LANGUAGES = 1000
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def grams(text: str) -> np.ndarray:
     """The hash bucket of every n-gram of a text in lower case, with a blank before and after it."""
@@ -47,7 +44,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability; ``und`` and 0 without a letter."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         found, counts = np.unique(grams(text), return_counts=True) if len(text) < 2000 else _dense_counts(text)
         scores = self.priors + self.logs[:, found] @ counts
@@ -108,7 +105,7 @@ def identify(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> Da
 
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        found = [shared.value.predict(t) for t in texts.to_pylist()]
+        found = [shared.value.predict(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"])
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]

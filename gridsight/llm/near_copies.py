@@ -130,7 +130,7 @@ def fingerprints(docs: DataFrame, *, key: str = "doc_id", text: str = "text") ->
     @F.arrow_udf("bag string, bands array<bigint>")
     def describe(texts: pa.Array) -> pa.Array:
         bags, bands = [], []
-        for t in texts.to_pylist():
+        for t in (x.as_py() for x in texts):
             shingles, weights = bag(t)
             if len(shingles):
                 bags.append(_digest(np.concatenate([shingles, weights.astype(_U)])))
@@ -167,7 +167,7 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", sim
     @F.arrow_udf("double")
     def similarities(left: pa.Array, right: pa.Array) -> pa.Array:
         known_bag = lru_cache(maxsize=64)(bag)  # a hub's text comes many times
-        return pa.array([similarity(known_bag(a), known_bag(b)) for a, b in zip(left.to_pylist(), right.to_pylist())], pa.float64())
+        return pa.array([similarity(known_bag(a.as_py()), known_bag(b.as_py())) for a, b in zip(left, right)], pa.float64())
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the (a, b) pairs that are similar enough."""

@@ -11,7 +11,6 @@ import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -98,10 +97,10 @@ class Pieces:
         # where no piece goes on, a text can be cut: after letters, before blanks and at line breaks
         cuts = not any(re.search(rf"[^ ] |\n|{_LETTER}(?!{_LETTER}|$)", t) for t in texts.values())
         self.words = re.compile(_CUT_WORDS if cuts else r"(?s).+")
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def segment(self, words: list[str]) -> list[tuple[int, ...]]:
-        """Each word's segmentation with the highest sum of scores; ties go to the longer last piece.
+    def segment(self, words: list[str]) -> list[bytes]:
+        """Each word's segmentation with the highest sum of scores, four bytes per piece; ties go to the longer last piece.
 
         The Viterbi pass takes all words together, one character position after another.
         """
@@ -155,12 +154,12 @@ class Pieces:
             more = place > begins[words_left]
             words_left, place = words_left[more], place[more]
         written = numbers >= 0
-        upto = np.concatenate([[0], np.cumsum(written)])
-        flat = numbers[written].tolist()
-        return [tuple(flat[i:j]) for i, j in zip(upto[begins].tolist(), upto[ends].tolist())]
+        upto = 4 * np.concatenate([[0], np.cumsum(written)])
+        flat = numbers[written].astype(np.int32).tobytes()
+        return [flat[i:j] for i, j in zip(upto[begins].tolist(), upto[ends].tolist())]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The pieces of each text, written with a blank before it."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The pieces of each text, written with a blank before it, four bytes per piece."""
         split = [self.words.findall(" " + t) if t else [] for t in texts]
         used = set().union(*split)
         new = list(used - self.known.keys())
@@ -170,10 +169,10 @@ class Pieces:
         for i in range(0, len(new), WORDS_PER_PASS):
             some = new[i : i + WORDS_PER_PASS]
             self.known.update(zip(some, self.segment(some)))
-        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.written.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=1)
@@ -182,10 +181,11 @@ def pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-def _portions(texts: list[str], chars: int = 500_000) -> Iterator[list[str]]:
+def _portions(texts: pa.Array, chars: int = 500_000) -> Iterator[list[str]]:
     """The texts in runs of about so many characters, so that little is split at a time."""
     some, size = [], 0
-    for text in texts:
+    for value in texts:
+        text = value.as_py() or ""
         some.append(text)
         size += len(text)
         if size >= chars:
@@ -203,12 +203,12 @@ def encode(docs: DataFrame, model: bytes, *, text: str = "text", into: str = "pi
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         p = pieces(model)
-        ends, ids = [0], []
-        for some in _portions([t or "" for t in texts.to_pylist()]):
+        ends, ids = [0], bytearray()
+        for some in _portions(texts):
             for row in p.encode(some):
-                ids.append(np.array(row, np.int32))
-                ends.append(ends[-1] + len(row))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+                ids += row
+                ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     return docs.withColumn(into, F.when(F.col(text).isNotNull(), encoded(text)))
 
@@ -219,6 +219,8 @@ def decode(docs: DataFrame, model: bytes, *, ids: str = "piece_ids", into: str =
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
         p = pieces(model)
-        return pa.array([None if row is None else p.decode(row) for row in lists.to_pylist()], pa.string())
+        # the lists' numbers stay in one flat array
+        numbers, ends, known = lists.values.to_numpy(), lists.offsets.to_numpy(), lists.is_valid().to_pylist()
+        return pa.array([p.decode(numbers[i:j]) if there else None for i, j, there in zip(ends, ends[1:], known)], pa.string())
 
     return docs.withColumn(into, decoded(ids))

@@ -9,6 +9,7 @@ import random
 import zlib
 from urllib.parse import quote, quote_plus
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -63,7 +64,7 @@ def test_segmentation_has_the_best_score():
         data, best = word.encode(), [0.0]
         for j in range(1, len(data) + 1):
             best.append(max(best[i] + score[data[i:j]] for i in range(j) if data[i:j] in score))
-        assert sum(p.scores[i] for i in ids) == pytest.approx(best[-1])
+        assert p.scores[np.frombuffer(ids, np.int32)].sum() == pytest.approx(best[-1])
 
 
 def test_language_of_held_out_documents(spark, mid_dir):
@@ -75,10 +76,10 @@ def test_language_of_held_out_documents(spark, mid_dir):
 
 
 def test_language_without_letters_or_training_rows(spark):
-    docs = documents(spark, [None, "", "12 !?", "abc"]).withColumn("lang", F.lit("xx"))
+    docs = documents(spark, [None, "", "12 !?", "² ½ 3", "abc"]).withColumn("lang", F.lit("xx"))
     predicted = lambda model: [r.lang_pred for r in language.identify(docs, model).orderBy("doc_id").collect()]
-    assert predicted(language.train(docs)) == ["und", "und", "und", "xx"]
-    assert predicted(language.train(docs.limit(0))) == ["und"] * 4
+    assert predicted(language.train(docs)) == ["und", "und", "und", "und", "xx"]
+    assert predicted(language.train(docs.limit(0))) == ["und"] * 5
 
 
 # made up for the tests, not a real credential
