@@ -1,7 +1,7 @@
 """Ingest jobs: validate deliveries and merge them into stored tables.
 
 Each job validates the delivered table's schema (a missing or retyped column fails the
-job), quarantines rows it cannot accept, and merges the rest into a day-partitioned
+job), quarantines rows it cannot accept, and merges the rest into a stored
 Parquet table (see ``gridsight.sources.store``).  Reruns and restarts are idempotent.
 """
 

@@ -79,11 +79,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(at)] if fs.exists(at) else []
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of one small text file."""
-    return spark.read.text(path, wholetext=True).first()[0]
-
-
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file that appears whole under its name; fail if there is one already."""
     fs, at = _file_system(spark, path)

@@ -1,29 +1,26 @@
-"""Keyed Parquet tables updated in place, one partition at a time.
+"""Keyed Parquet tables that are updated by writing their next version.
 
-A stored table is a folder with two parts.  ``data`` holds one folder per commit, each with
-the partitions that the commit rewrote.  ``manifests`` holds one small numbered file per
-commit: the table's schema and, for every partition, the commit that has its content.
-Files are never overwritten, and an update becomes visible when its manifest appears
-under its final name.  A job that stops before leaves the table as it was, and running it
-again merges the same rows with the same result.
+A stored table is a folder with one numbered folder per version.  An update is one Spark write
+of the next version, and the newest version in which Spark has put its ``_SUCCESS`` marker is
+the table.  A job that stops before leaves the table as it was, and running it again merges
+the same rows with the same result.  Of two updates at a time, the second to start fails.
 
-Tables are partitioned by ``day`` (the UTC date of ``ts``) unless a caller says otherwise.
+Only the days that an update touches are merged (the UTC dates of ``ts``, unless a caller
+says otherwise); the others are copied without a shuffle.  So few large deliveries cost less
+than many small ones.  Versions are never deleted here: once no reader needs an old one, its
+folder can go.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from gridsight.session import list_names, read_text, write_new_text
+from gridsight.session import list_names, path_exists
 
 DAY = "day"
-_COMMIT = "_commit"
 
 
 def with_day(df: DataFrame) -> DataFrame:
@@ -31,47 +28,41 @@ def with_day(df: DataFrame) -> DataFrame:
 
 
 def touched_days(updates: DataFrame, partition: str = DAY) -> list:
-    """The partitions an update touches (one value per partition, a small list)."""
+    """The days an update touches (one value per day, a small list)."""
     return [r[partition] for r in updates.select(partition).distinct().collect()]
 
 
-def _manifest(spark: SparkSession, path: str) -> tuple[int, dict | None]:
-    """The newest manifest and its number; 0 and None for a table that doesn't exist yet."""
-    numbers = [int(n.removesuffix(".json")) for n in list_names(spark, f"{path}/manifests") if n.endswith(".json")]
-    if not numbers:
-        return 0, None
-    return max(numbers), json.loads(read_text(spark, f"{path}/manifests/{max(numbers)}.json"))
+def _within(partition: str, values: list) -> Column:
+    known = F.coalesce(F.col(partition).isin([v for v in values if v is not None]), F.lit(False))
+    return known | F.col(partition).isNull() if None in values else known
+
+
+def _newest(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest whole version."""
+    newest_first = (f"{path}/{name}" for name in sorted(list_names(spark, path), reverse=True))
+    return next((version for version in newest_first if path_exists(spark, f"{version}/_SUCCESS")), None)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return _manifest(spark, path)[1] is not None
+    return _newest(spark, path) is not None
 
 
-def read_partitions(spark: SparkSession, path: str, only: list | None = None) -> DataFrame:
-    """The stored table, or some of its partitions, with the partition column."""
-    _, manifest = _manifest(spark, path)
-    if manifest is None:
+def read_partitions(spark: SparkSession, path: str, only: list | None = None, partition: str = DAY) -> DataFrame:
+    """The stored table, or some of its days."""
+    version = _newest(spark, path)
+    if version is None:
         raise FileNotFoundError(f"no stored table at {path}")
-    schema = T.StructType.fromJson(manifest["schema"])
-    wanted = None if only is None else {str(v) for v in only}
-    partition = manifest["partition"]
-    folders = [f"{path}/data/{_COMMIT}={commit}/{partition}={v}" for v, commit in manifest["partitions"].items() if wanted is None or v in wanted]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    stored = T.StructType([*schema.fields, T.StructField(_COMMIT, T.StringType())])
-    return spark.read.schema(stored).option("basePath", f"{path}/data").parquet(*folders).select(*schema.names)
+    stored = spark.read.parquet(version)
+    return stored if only is None else stored.where(_within(partition, only))
 
 
 def replace_partitions(spark: SparkSession, path: str, content: DataFrame, values: list, partition: str = DAY) -> None:
-    """Make ``content`` the whole content of the given partitions; those without a row go."""
-    number, manifest = _manifest(spark, path)
-    commit = uuid.uuid4().hex
-    folder = f"{path}/data/{_COMMIT}={commit}"
-    content.write.partitionBy(partition).parquet(folder)
-    kept = {} if manifest is None else {v: c for v, c in manifest["partitions"].items() if v not in {str(x) for x in values}}
-    written = {n.split("=", 1)[1]: commit for n in list_names(spark, folder) if n.startswith(f"{partition}=")}
-    entry = {"partition": partition, "schema": json.loads(content.schema.json()), "partitions": kept | written}
-    write_new_text(spark, f"{path}/manifests/{number + 1}.json", json.dumps(entry))
+    """Make ``content`` the whole content of the given days; those without a row go."""
+    if table_exists(spark, path):
+        stored = read_partitions(spark, path)
+        content = stored.where(~_within(partition, values)).unionByName(content.select(*stored.columns))
+    number = 1 + max((int(name) for name in list_names(spark, path)), default=0)
+    content.write.mode("error").parquet(f"{path}/{number:010d}")
 
 
 def merge_into(
@@ -83,9 +74,8 @@ def merge_into(
 ) -> None:
     """Merge ``updates`` (with the ``partition`` column) into the table at ``path``.
 
-    ``merge`` turns the union of the touched partitions and the updates into their new
-    content.  Only touched partitions are read and rewritten.  An update without rows
-    makes an empty table if there is none yet.
+    ``merge`` turns the union of the touched days and the updates into their new content.  An
+    update without rows makes an empty table if there is none yet.
     """
     values = touched_days(updates, partition)
     exists = table_exists(spark, path)
@@ -93,7 +83,7 @@ def merge_into(
         return
     combined = updates
     if exists:
-        existing = read_partitions(spark, path, values)
+        existing = read_partitions(spark, path, values, partition)
         combined = existing.unionByName(updates.select(*existing.columns))
     replace_partitions(spark, path, merge(combined), values, partition)
 
@@ -122,5 +112,5 @@ def replace_keys(keys: list[str], version: str = "_version") -> Callable[[DataFr
 
 
 def read_table(spark: SparkSession, path: str, drop: tuple[str, ...] = (DAY,)) -> DataFrame:
-    """The stored table without its partition and bookkeeping columns."""
+    """The stored table without its day and bookkeeping columns."""
     return read_partitions(spark, path).drop(*drop)

@@ -1,6 +1,8 @@
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
 
 from gridsight.plans import ingest
 from gridsight.schema import BALANCE_MEASURES, BALANCE_SCHEMA
@@ -93,20 +95,13 @@ def test_an_empty_delivery_makes_an_empty_table(spark):
     assert _deliver(spark, target, (1, MINUTE, 1.0)) == [(MINUTE, 1.0)]
 
 
-def test_a_stop_before_the_manifest_leaves_the_table_as_it_was(spark, monkeypatch):
+def test_a_stop_while_writing_leaves_the_table_as_it_was(spark):
     target = tempfile.mkdtemp(prefix="ingest-") + "/indicator"
     _deliver(spark, target, (1, MINUTE, 1.0))
     row = store.with_day(spark.createDataFrame([(1, MINUTE, 5.0)], "area_id long, ts timestamp, indicator double"))
-
-    def stop(*_):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as m:
-        m.setattr(store, "write_new_text", stop)
-        try:
-            store.merge_into(spark, target, row, store.distinct_rows)
-        except KeyboardInterrupt:
-            pass
+    broken = F.when(F.col("indicator") == 5, F.raise_error(F.lit("stopped"))).otherwise(F.col("indicator")).cast("double")
+    with pytest.raises(Exception, match="stopped"):
+        store.merge_into(spark, target, row, lambda rows: rows.withColumn("indicator", broken))
     assert [r["indicator"] for r in store.read_table(spark, target).collect()] == [1.0]
     store.merge_into(spark, target, row, store.distinct_rows)
     assert sorted(r["indicator"] for r in store.read_table(spark, target).collect()) == [1.0, 5.0]
