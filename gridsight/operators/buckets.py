@@ -17,8 +17,6 @@ from gridsight.functions.clock import floor_raster, in_bucket_head, local_wall
 from gridsight.functions.signal import center_on_nominal, deadband, eps_ratio
 from gridsight.operators.current import head_samples_by_bucket
 from gridsight.operators.joins import area_count, attach_zone, bounded_broadcast
-from gridsight.operators.quantiles import exact_quantiles
-from gridsight.session import checkpoint
 
 
 def head_filter(freq: DataFrame, bucket_minutes: int = 15, head_minutes: int = 5) -> DataFrame:
@@ -30,28 +28,22 @@ def bucket_aggregate(head: DataFrame, value: Column, stats: dict[str, str]) -> D
     """Aggregate ``value`` per (area_id, bucket) into named statistics.
 
     ``stats`` maps output names to one of ``mean``, ``std``, ``q20``, ``q80``, ``count``.
-    Moments are map-side-combined aggregates; quantiles come from
-    ``operators.quantiles.exact_quantiles``, which stays bounded per task even when one
-    bucket holds a large share of all readings.
+    All come from one aggregate.  ``percentile`` counts equal values before they are
+    shuffled, and a bucket is minutes long, so what a task holds grows with the sampling
+    rate, not with the length of the data.
     """
+    levels = {"q20": 0.2, "q80": 0.8}
+    moments = {"mean": F.avg, "std": F.stddev_samp, "count": F.count}
     for kind in stats.values():
-        if kind not in ("mean", "std", "count", "q20", "q80"):
+        if kind not in levels | moments:
             raise ValueError(f"unknown statistic {kind!r}")
-    keys = ["area_id", "bucket"]
-    rows = head.select(*keys, value.alias("_v"))
-    quantiles_wanted = any(kind in ("q20", "q80") for kind in stats.values())
-    if quantiles_wanted:
-        # The quantile split reads the values several times: materialise the narrow
-        # (area, bucket, value) rows once instead of re-running the repeat removal.
-        rows = checkpoint(rows)
-    moment = {"mean": F.avg, "std": F.stddev_samp, "count": F.count}
-    aggs = [moment[kind]("_v").alias(name) for name, kind in stats.items() if kind in moment]
-    quantile_names = {name: kind for name, kind in stats.items() if kind in ("q20", "q80")}
-    if quantile_names:
-        levels = [0.2 if kind == "q20" else 0.8 for kind in quantile_names.values()]
-        out = exact_quantiles(rows, keys, "_v", levels, list(quantile_names), also=aggs)
-    else:
-        out = rows.groupBy(*keys).agg(*aggs)
+    rows = head.select("area_id", "bucket", value.alias("_v"))
+    aggs = [moments[kind]("_v").alias(name) for name, kind in stats.items() if kind in moments]
+    wanted = {name: levels[kind] for name, kind in stats.items() if kind in levels}
+    if wanted:
+        aggs.append(F.percentile("_v", F.array(*map(F.lit, wanted.values()))).alias("_q"))
+    out = rows.groupBy("area_id", "bucket").agg(*aggs)
+    out = out.withColumns({name: F.col("_q")[i] for i, name in enumerate(wanted)})
     return out.select("area_id", F.col("bucket").alias("ts"), *stats)
 
 
@@ -74,8 +66,7 @@ def approx_bucket_quantiles(freq: DataFrame) -> DataFrame:
     """0.2 and 0.8 quantiles of deadbanded deviation per bucket, with a rank error of zero.
 
     A sketch's sample value need not lie within one percent of the rank in a small bucket,
-    so every bucket gets the interpolated quantile.  Memory stays bounded all the same,
-    since large buckets are resolved by distributed selection.
+    so every bucket gets the interpolated quantile.
     """
     return bucket_aggregate(head_filter(freq), banded_deviation(), {"dev_q20": "q20", "dev_q80": "q80", "n_samples": "count"})
 

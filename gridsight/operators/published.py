@@ -1,4 +1,4 @@
-"""Lags as they stood when a forecast was due.
+"""Figures that depend on when they were published: lags as known at a forecast, and settled amounts.
 
 Balance rows have two times: the quarter hour that they describe and the moment of their
 publication.  A forecast may use a quarter hour only once it is published, and in the version
@@ -72,3 +72,24 @@ def lags_as_published(balance: DataFrame, columns: list[str] = LAGGED_COLUMNS, k
     found = wanted.join(versions, then_known, "left").groupBy("area_id", "due", LABEL, "known_ts").agg(*latest)
     lags = (F.col(f"lag_{i}.{c}").alias(f"{c}_delayed_{i}") for i in range(k) for c in columns)
     return found.select("area_id", F.col("due").alias("ts"), LABEL, "known_ts", *lags)
+
+
+def settlement(balance: DataFrame, hours: float = 0.25) -> DataFrame:
+    """Energy and money of each area's imbalance per local month, by first and by latest publication.
+
+    ``balance`` holds all publications with the area's ``tz``.  The amount of a quarter hour is
+    its energy times the day-ahead price, null if either is missing; missing ones add nothing.
+    """
+    energy = F.col(LABEL) * hours
+    version = F.struct("published_at", (energy * F.col("day_ahead_price")).alias("amount"), energy.alias("energy"))
+    quarters = balance.groupBy("area_id", "tz", "ts").agg(F.min(version).alias("first"), F.max(version).alias("final"))
+    month = F.trunc(F.from_utc_timestamp("ts", F.col("tz")), "month").alias("month")
+    total = lambda column, name: F.coalesce(F.sum(column), F.lit(0.0)).alias(name)
+    return quarters.groupBy("area_id", month).agg(
+        F.count("*").alias("n_quarters"),
+        F.count(F.when(F.col("final.amount").isNull(), 1)).alias("n_unpriced"),
+        F.count(F.when(~F.col("first.amount").eqNullSafe(F.col("final.amount")), 1)).alias("n_revised"),
+        total("final.energy", "energy_mwh"),
+        total("first.amount", "first_amount_eur"),
+        total("final.amount", "final_amount_eur"),
+    )

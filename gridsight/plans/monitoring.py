@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gridsight.operators.drift import feature_drift
 from gridsight.operators.features import feature_names
 from gridsight.operators.grid_frequency import excursions, meter_agreement
-from gridsight.operators.published import lags_as_published
+from gridsight.operators.joins import attach_zone
+from gridsight.operators.published import lags_as_published, settlement
 from gridsight.plans.common import frequency
 from gridsight.plans.features import quarter_feature_table_job
-from gridsight.schema import LAGGED_COLUMNS, N_LAGS
+from gridsight.schema import LABEL, LAGGED_COLUMNS, N_LAGS
 from gridsight.session import use_utc
 from gridsight.sources import tables
 
@@ -21,6 +22,13 @@ def lags_as_published_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lags_as_published(tables.read_balance(spark, tables_dir))
 
 
+def imbalance_settlement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each area's imbalance energy in money per local month, as first published and as finally revised."""
+    use_utc(spark)
+    balance = tables.read_balance(spark, tables_dir).select("area_id", "ts", "published_at", LABEL, "day_ahead_price")
+    return settlement(attach_zone(balance, tables.area_zones(spark, tables_dir)))
+
+
 def frequency_excursions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of readings beyond 50 Hz plus or minus 0.2 Hz, meters and disturbance recorders as one series."""
     metered = frequency(spark, tables_dir).distinct().select("area_id", "ts", "va")
@@ -54,6 +62,17 @@ SELECT f.area_id, timezone('UTC', f.ts) AS ts, f.label AS imbalance, timezone('U
 FROM f LEFT JOIN l ON l.area_id = f.area_id AND l.due = f.ts
 """
 
+IMBALANCE_SETTLEMENT_SQL = """
+WITH p AS (SELECT DISTINCT area_id, ts, published_at, CASE WHEN NOT isnan(imbalance) THEN imbalance END * 0.25 AS energy,
+                  CASE WHEN NOT isnan(day_ahead_price) THEN day_ahead_price END AS price FROM balance_quarters),
+q AS (SELECT area_id, ts, arg_min(struct_pack(v := energy * price), published_at).v AS first, arg_max(struct_pack(v := energy * price), published_at).v AS final,
+             arg_max(struct_pack(v := energy), published_at).v AS energy FROM p GROUP BY area_id, ts)
+SELECT area_id, CAST(date_trunc('month', timezone(tz, ts)) AS DATE) AS month, count(*) AS n_quarters, count(*) FILTER (final IS NULL) AS n_unpriced,
+       count(*) FILTER (first IS DISTINCT FROM final) AS n_revised, coalesce(sum(energy), 0) AS energy_mwh,
+       coalesce(sum(first), 0) AS first_amount_eur, coalesce(sum(final), 0) AS final_amount_eur
+FROM q JOIN grid_areas USING (area_id) GROUP BY area_id, month
+"""
+
 FREQUENCY_EXCURSIONS_SQL = """
 WITH r AS (SELECT area_id, ts, va FROM (SELECT DISTINCT * FROM freq_samples)
            UNION ALL SELECT area_id, ts, va FROM (SELECT DISTINCT * FROM recorder_readings)),

@@ -11,6 +11,7 @@ from tests.compare import assert_frames_match, duck
 
 CASES = [
     (monitoring.lags_as_published_job, monitoring.LAGS_AS_PUBLISHED_SQL, ["area_id", "ts"]),
+    (monitoring.imbalance_settlement_job, monitoring.IMBALANCE_SETTLEMENT_SQL, ["area_id", "month"]),
     (monitoring.frequency_excursions_job, monitoring.FREQUENCY_EXCURSIONS_SQL, ["area_id", "start_ts"]),
     (monitoring.meter_agreement_job, monitoring.METER_AGREEMENT_SQL, ["area_id", "device_id", "utc_date"]),
 ]
