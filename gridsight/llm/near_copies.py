@@ -8,8 +8,10 @@ a slot with the probability of their weighted Jaccard similarity.  Heavy shingle
 their processes' lower layers with light ones, so the work hardly grows with the weights.
 
 Signatures are cut into bands.  Texts that agree in a band are compared exactly, but never
-all with all: each is compared with one hub per band, what links is joined to classes, and
-only members of different classes in one band are looked at again.
+all with all: each is compared with one hub per band, and what links is joined to classes.
+What two texts share with their hub, and how many of their shingles no other text has, bound
+what they can share with each other.  Only members of different classes in one band whose
+bound reaches the limit are compared again, so no link is lost.
 """
 
 from __future__ import annotations
@@ -32,8 +34,6 @@ SIMILAR = 0.8
 #: 20 bands of 5 slots: a pair with similarity 0.8 shares a band with a probability of 0.9996.
 BANDS, BAND_SLOTS = 20, 5
 SLOTS = BANDS * BAND_SLOTS
-#: Rounds in which every text meets a hub per band before the remaining pairs are compared.
-HUB_ROUNDS = 2
 
 _WORD = re.compile(r"\w+")
 _U = np.uint64
@@ -75,12 +75,17 @@ def bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(shingles, return_counts=True)
 
 
+def common_weight(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> int:
+    """How many shingles two bags share, each as often as both have it."""
+    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
+    return int(np.minimum(a[1][i], b[1][j]).sum())
+
+
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity of two bags."""
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shared = np.minimum(a[1][i], b[1][j]).sum()
-    total = a[1].sum() + b[1].sum() - shared
-    return float(shared / total) if total else 1.0
+    common = common_weight(a, b)
+    total = int(a[1].sum() + b[1].sum()) - common
+    return common / total if total else 1.0
 
 
 def signature(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -144,13 +149,31 @@ def fingerprints(docs: DataFrame, *, key: str = "doc_id", text: str = "text") ->
     return docs.where(F.col(text).isNotNull()).select(key, describe(text).alias("f")).select(key, "f.bag", "f.bands")
 
 
+def own_shingles(texts: DataFrame) -> DataFrame:
+    """(rep, size, own) of (rep, text): how many shingles each text has, and how many that no other text has."""
+
+    @F.arrow_udf("size long, shingles array<long>")
+    def describe(column: pa.Array) -> pa.Array:
+        bags = [bag(t.as_py()) for t in column]
+        ends = np.cumsum([0, *(len(shingles) for shingles, _ in bags)], dtype=np.int32)
+        flat = np.concatenate([np.zeros(0, _U), *(shingles for shingles, _ in bags)]).view(np.int64)
+        sizes = pa.array([int(weights.sum()) for _, weights in bags], pa.int64())
+        return pa.StructArray.from_arrays([sizes, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["size", "shingles"])
+
+    described = checkpoint(texts.dropDuplicates(["rep"]).select("rep", describe("text").alias("d")).select("rep", "d.*"))
+    holders = described.select("rep", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("rep").alias("rep"), F.count("*").alias("n"))
+    own = holders.where("n = 1").groupBy("rep").agg(F.count("*").alias("own"))
+    return described.select("rep", "size").join(own, "rep", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+
+
 def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", similar: float = SIMILAR) -> DataFrame:
     """(key, class_id, class_size): each document's class of near-copies, named by its smallest key.
 
     Two documents are linked if the weighted Jaccard similarity of their five-word shingles
     is at least ``similar``; a class is everything that links connect.  Letter case,
     punctuation and white space don't matter.  A null text is in a class of its own; texts
-    without words share one only if they are equal.  Keys are unique integers.
+    without words share one only if they are equal.  Keys are integers; rows with equal keys are
+    copies of one document, which are all returned but count once.
     """
     known = checkpoint(fingerprints(docs, key=key, text=text).withColumnRenamed(key, "doc"))
     # equal bags are one text from here on
@@ -164,42 +187,54 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", sim
     wanted = docs.select(F.col(key).alias("rep"), F.col(text).alias("text"))
     compared_texts = checkpoint(wanted.join(checked_broadcast(bands.select("rep").distinct()), "rep"))
 
-    @F.arrow_udf("double")
-    def similarities(left: pa.Array, right: pa.Array) -> pa.Array:
+    @F.arrow_udf("common long, similarity double")
+    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         known_bag = lru_cache(maxsize=64)(bag)  # a hub's text comes many times
-        return pa.array([similarity(known_bag(a.as_py()), known_bag(b.as_py())) for a, b in zip(left, right)], pa.float64())
+        both = ((known_bag(a.as_py()), known_bag(b.as_py())) for a, b in zip(left, right))
+        found = [(common_weight(*two), similarity(*two)) for two in both]
+        return pa.StructArray.from_arrays([pa.array([c for c, _ in found], pa.int64()), pa.array([s for _, s in found], pa.float64())], ["common", "similarity"])
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Those of the (a, b) pairs that are similar enough."""
+    def compared(pairs: DataFrame) -> DataFrame:
+        """(a, b, common, similarity) of each distinct pair (a, b)."""
         side = lambda name: compared_texts.select(F.col("rep").alias(name), F.col("text").alias(f"{name}_text"))
-        both = pairs.join(side("b"), "b").join(side("a"), "a")
-        return checkpoint(both.withColumn("s", similarities("a_text", "b_text")).where(F.col("s") >= similar).select("a", "b"))
-
-    links = bands.select(F.col("rep").alias("a"), F.col("rep").alias("b")).limit(0)
-    labels = links.select(F.col("a").alias("node"), F.col("b").alias("label"))
-    whole = True  # whether the labels name whole classes
-    for round_ in range(HUB_ROUNDS + 1):
-        # bands whose members are of one class already are done
+        both = pairs.distinct().join(side("b"), "b").join(side("a"), "a")
+        return checkpoint(both.select("a", "b", compare("a_text", "b_text").alias("c")).select("a", "b", "c.*"))
+
+    def undecided(labels: DataFrame) -> DataFrame:
+        """(band, rep, label) of the bands whose members aren't all of one class yet."""
         now = bands.join(labels.withColumnRenamed("node", "rep"), "rep", "left").withColumn("label", F.coalesce("label", "rep"))
-        order = F.xxhash64("rep", F.col("band") + F.lit(round_))
-        hubs = now.groupBy("band").agg(F.min(F.struct(order, "rep", "label")).alias("hub"), F.min("label").alias("low"), F.max("label").alias("high"))
-        open_bands = hubs.where("low != high").select("band", F.col("hub.rep").alias("hub"), F.col("hub.label").alias("hub_label"))
-        left = now.join(open_bands, "band")
-        if round_ < HUB_ROUNDS:
-            pairs = left.where("label != hub_label").select(F.col("rep").alias("a"), F.col("hub").alias("b"))
-        else:
-            left = checkpoint(left.select("band", "rep", "label"))
-            other = left.select("band", F.col("rep").alias("b"), F.col("label").alias("b_label"))
-            pairs = left.join(other, "band").where("rep < b and label != b_label").select(F.col("rep").alias("a"), "b")
-        pairs = checkpoint(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        new = linked(pairs)
-        if new.limit(1).count():
-            links, whole = links.unionByName(new), False
-        # whole classes are needed only where all pairs are looked at, and for the result
-        if not whole:
-            labels, whole = (nearby_labels(links), False) if round_ < HUB_ROUNDS - 1 else (components(links), True)
-
-    found = members.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select("doc", F.coalesce("label", "rep").alias("class_id"))
+        several = now.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+        return now.join(several.select("band"), "band")
+
+    alike = F.col("similarity") >= similar
+    # first, every text meets any one text of each of its bands
+    hubs = bands.groupBy("band").agg(F.min(F.struct(F.xxhash64("rep", "band"), "rep")).alias("hub")).select("band", F.col("hub.rep").alias("b"))
+    links = compared(bands.join(hubs, "band").where("rep != b").select(F.col("rep").alias("a"), "b")).where(alike).select("a", "b")
+    # then, where that leaves several classes, the text with the fewest shingles of its own
+    left = checkpoint(undecided(nearby_labels(links)).select("band", "rep"))
+    left = left.join(own_shingles(compared_texts.join(left.select("rep").distinct(), "rep", "left_semi")), "rep")
+    hubs = left.groupBy("band").agg(F.min(F.struct(F.col("own") / F.col("size"), "rep")).alias("hub")).select("band", F.col("hub.rep").alias("hub"))
+    left = checkpoint(left.join(hubs, "band"))
+    met = compared(left.where("rep != hub").select(F.col("rep").alias("a"), F.col("hub").alias("b")))
+    links = links.unionByName(met.where(alike).select("a", "b"))
+    labels = components(links)
+
+    # a pair shares at most the lesser of what each shares with the hub, and the lesser of what each shares with others only
+    with_hub = left.join(met.select(F.col("a").alias("rep"), F.col("b").alias("hub"), "common"), ["rep", "hub"], "left")
+    known_parts = with_hub.where(F.col("size") - F.col("own") >= similar * F.col("size") - 1).select(
+        "band", "rep", "size", F.coalesce("common", "size").alias("hub_part"), F.greatest(F.col("size") - F.col("own") - F.coalesce("common", "size"), F.lit(0)).alias("other_part")
+    )
+    one = checkpoint(known_parts.join(undecided(labels), ["band", "rep"]))
+    two = one.select("band", *(F.col(c).alias(f"b_{c}") for c in one.columns if c != "band"))
+    most = F.least("hub_part", "b_hub_part") + F.least("other_part", "b_other_part")
+    within_reach = most / (F.col("size") + F.col("b_size") - most) >= similar
+    pairs = one.join(two, "band").where((F.col("rep") < F.col("b_rep")) & (F.col("label") != F.col("b_label")) & within_reach)
+    new = compared(pairs.select(F.col("rep").alias("a"), F.col("b_rep").alias("b"))).where(alike).select("a", "b")
+    if new.limit(1).count():
+        labels = components(links.unionByName(new))
+
+    named = members.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
+    found = named.groupBy("doc").agg(F.min(F.coalesce("label", "rep")).alias("class_id"))
     sizes = found.groupBy("class_id").agg(F.count("*").alias("class_size"))
     classes = found.join(sizes, "class_id").withColumnRenamed("doc", key)
     return docs.select(key).join(classes, key, "left").select(

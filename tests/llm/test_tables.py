@@ -1,5 +1,6 @@
 """Operators that compare rows with one another, against plain versions on small rows."""
 
+import itertools
 import random
 from collections import defaultdict
 
@@ -65,6 +66,27 @@ def test_near_copies_are_found_and_others_left_alone(spark):
     assert near_copies.near_copies(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_near_copies_equal_a_comparison_of_all_pairs(spark):
+    """Variants of one text, some of which are near copies only of each other."""
+    rng = random.Random(14)
+    first = text(rng, 150).split()
+    vary = lambda words, n: [w if i not in at else rng.choice("abcdef") for at in [set(rng.sample(range(150), n))] for i, w in enumerate(words)]
+    variants = [vary(first, rng.randrange(14)) for _ in range(150)]
+    variants += [vary(v, 1) for v in variants[::10]]
+    texts = [" ".join(v) for v in variants]
+    bags = [near_copies.bag(t) for t in texts]
+    classes = list(range(len(texts)))
+    for i, j in itertools.combinations(range(len(texts)), 2):
+        if near_copies.similarity(bags[i], bags[j]) >= near_copies.SIMILAR:
+            low, high = sorted((classes[i], classes[j]))
+            classes = [low if c == high else c for c in classes]
+    assert 10 < len(set(classes)) < 140 and len({c for c in classes if classes.count(c) > 1}) > 2
+    docs = documents(spark, texts)
+    rows = near_copies.near_copies(docs.unionByName(docs.where("doc_id < 3"))).collect()
+    assert len(rows) == len(texts) + 3
+    assert {r.doc_id: (r.class_id, r.class_size) for r in rows} == {i: (c, classes.count(c)) for i, c in enumerate(classes)}
+
+
 def repeated_by_hand(texts, least):
     """Every run of lines is looked up among all earlier ones."""
     seen, gone = set(), defaultdict(set)
