@@ -1,21 +1,40 @@
-"""Jobs that watch the data: lags as published, frequency excursions, straying meters, drifting features."""
+"""Jobs that watch the data: netted imbalance, telling lags, lags as published, frequency excursions, straying meters, drifting features."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridsight.operators.balance import sum_components
+from gridsight.operators.coupling import lag_correlations, netted
 from gridsight.operators.drift import feature_drift
 from gridsight.operators.features import feature_names
 from gridsight.operators.grid_frequency import excursions, meter_agreement
 from gridsight.operators.joins import attach_zone
 from gridsight.operators.published import lags_as_published, settlement
-from gridsight.plans.common import frequency
+from gridsight.plans.common import current_rows, frequency
 from gridsight.plans.features import quarter_feature_table_job
+from gridsight.plans.timeline import CURRENT_ROWS_CTE
 from gridsight.schema import LABEL, LAGGED_COLUMNS, N_LAGS
 from gridsight.session import use_utc
 from gridsight.sources import tables
 
 
+#: Lags whose correlation with the imbalance is reported: from half an hour to a week, in quarter hours.
+SHORTEST_LAG, LONGEST_LAG = 2, 672
+
+
+def imbalance_netting_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each area's imbalance other areas offset in the same quarter hour."""
+    rows = current_rows(spark, tables_dir, [LABEL]).select("area_id", "ts", LABEL)
+    return netted(rows.where(F.col(LABEL).isNotNull()))
+
+
+def lag_correlations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which past values of which signals tell most about an area's imbalance."""
+    return lag_correlations(sum_components(current_rows(spark, tables_dir)), LAGGED_COLUMNS, SHORTEST_LAG, LONGEST_LAG)
+
+
 def lags_as_published_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lagged features as they stood when each forecast was due."""
     use_utc(spark)
@@ -47,6 +66,25 @@ def feature_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_drift(train, test, feature_names(train))
 
 
+IMBALANCE_NETTING_SQL = f"""
+WITH {CURRENT_ROWS_CTE},
+s AS (SELECT ts, sum(greatest(imbalance, 0)) AS over, sum(greatest(-imbalance, 0)) AS under FROM cur GROUP BY ts)
+SELECT area_id, timezone('UTC', ts) AS ts, imbalance,
+       CASE WHEN imbalance > 0 THEN imbalance * least(over, under) / over WHEN imbalance < 0 THEN imbalance * least(over, under) / under ELSE 0 END AS netted
+FROM cur JOIN s USING (ts) WHERE imbalance IS NOT NULL
+"""
+
+LAG_CORRELATIONS_SQL = f"""
+WITH {CURRENT_ROWS_CTE},
+w AS (SELECT *, wind_offshore + wind_onshore AS wind FROM cur),
+s AS (UNPIVOT (SELECT area_id, ts, {", ".join(LAGGED_COLUMNS)} FROM w) ON {", ".join(LAGGED_COLUMNS)} INTO NAME signal VALUE x),
+p AS (SELECT area_id, signal, (epoch_us(c.ts) - epoch_us(s.ts)) // 900000000 AS lag, x, c.imbalance AS y
+      FROM cur c JOIN s USING (area_id) WHERE (epoch_us(c.ts) - epoch_us(s.ts)) % 900000000 = 0 AND y IS NOT NULL)
+SELECT area_id, signal, CAST(lag AS INTEGER) AS lag, count(*) AS n_pairs,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+FROM p WHERE lag BETWEEN {SHORTEST_LAG} AND {LONGEST_LAG} GROUP BY ALL HAVING count(*) >= 2
+"""
+
 _LAGS = ", ".join(f"max({c}) FILTER (n = {i + 1}) AS {c}_delayed_{i}" for i in range(N_LAGS) for c in LAGGED_COLUMNS)
 
 LAGS_AS_PUBLISHED_SQL = f"""

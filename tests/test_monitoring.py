@@ -1,15 +1,18 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridsight.operators import drift, grid_frequency, published
+from gridsight.operators import coupling, drift, grid_frequency, published
 from gridsight.plans import monitoring
 from gridsight.schema import BALANCE_MEASURES
 from tests.compare import assert_frames_match, duck
 
 CASES = [
+    (monitoring.imbalance_netting_job, monitoring.IMBALANCE_NETTING_SQL, ["area_id", "ts"]),
+    (monitoring.lag_correlations_job, monitoring.LAG_CORRELATIONS_SQL, ["area_id", "signal", "lag"]),
     (monitoring.lags_as_published_job, monitoring.LAGS_AS_PUBLISHED_SQL, ["area_id", "ts"]),
     (monitoring.imbalance_settlement_job, monitoring.IMBALANCE_SETTLEMENT_SQL, ["area_id", "month"]),
     (monitoring.frequency_excursions_job, monitoring.FREQUENCY_EXCURSIONS_SQL, ["area_id", "start_ts"]),
@@ -25,6 +28,25 @@ def test_matches_reference_sql(spark, request, folder, job, sql, keys):
     assert_frames_match(job(spark, tables), duck(tables, sql), keys)
 
 
+def test_smaller_side_is_netted_whole(spark):
+    rows = [(1, START, 30.0), (2, START, 10.0), (3, START, -20.0), (4, START, 0.0), (1, START + dt.timedelta(minutes=15), 5.0)]
+    found = coupling.netted(spark.createDataFrame(rows, "area_id long, ts timestamp, imbalance double")).orderBy("ts", "area_id")
+    assert [r.netted for r in found.collect()] == [15.0, 5.0, -20.0, 0.0, 0.0]
+
+
+def test_lags_reach_across_blocks(spark):
+    rng = random.Random(9)
+    rows = [(1, START + dt.timedelta(minutes=15 * q), rng.random(), 3.0) for q in range(60) if q % 7]
+    table = spark.createDataFrame(rows, "area_id long, ts timestamp, imbalance double, flat double")
+    found = {(r.signal, r.lag): r for r in coupling.lag_correlations(table, ["imbalance", "flat"], 2, 9, block=10).collect()}
+    values = {ts: v for _, ts, v, _ in rows}
+    for lag in range(2, 10):
+        pairs = [(values[ts], values[past]) for ts in values if (past := ts - dt.timedelta(minutes=15 * lag)) in values]
+        assert found["imbalance", lag].n_pairs == found["flat", lag].n_pairs == len(pairs)
+        assert found["imbalance", lag].correlation == pytest.approx(np.corrcoef(np.array(pairs).T)[0, 1])
+        assert found["flat", lag].correlation is None
+
+
 def publications(spark, rows):
     """Balance rows from (area, quarter, minutes from the quarter to its publication, value)."""
     at = lambda quarter, late=0: START + dt.timedelta(minutes=15 * quarter + late)
