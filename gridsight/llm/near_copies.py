@@ -9,9 +9,9 @@ their processes' lower layers with light ones, so the work hardly grows with the
 
 Signatures are cut into bands.  Texts that agree in a band are compared exactly, but never
 all with all: each is compared with one hub per band, and what links is joined to classes.
-What two texts share with their hub, and how many of their shingles no other text has, bound
-what they can share with each other.  Only members of different classes in one band whose
-bound reaches the limit are compared again, so no link is lost.
+What two texts share with their hub, how many of their shingles no other text has, and a
+bitmap of their shingles' hashes bound what they can share with each other.  Only members of
+different classes in one band whose bounds reach the limit are compared again, so no link is lost.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ SIMILAR = 0.8
 #: 20 bands of 5 slots: a pair with similarity 0.8 shares a band with a probability of 0.9996.
 BANDS, BAND_SLOTS = 20, 5
 SLOTS = BANDS * BAND_SLOTS
+#: Bits of the bitmap of a text's shingles.  Texts with more shingles fill it, and are then compared more often.
+MARKS = 2048
 
 _WORD = re.compile(r"\w+")
 _U = np.uint64
@@ -149,21 +151,35 @@ def fingerprints(docs: DataFrame, *, key: str = "doc_id", text: str = "text") ->
     return docs.where(F.col(text).isNotNull()).select(key, describe(text).alias("f")).select(key, "f.bag", "f.bands")
 
 
+def marks(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in 64-bit numbers: every shingle sets the bit of its hash."""
+    bits = np.zeros(MARKS, np.uint8)
+    bits[(shingles % _U(MARKS)).astype(np.int64)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def own_shingles(texts: DataFrame) -> DataFrame:
-    """(rep, size, own) of (rep, text): how many shingles each text has, and how many that no other text has."""
+    """(rep, size, marks, unmarked, own) of (rep, text).
+
+    ``size`` is how many shingles a text has, ``marks`` their bitmap, ``unmarked`` how many more
+    they are than the bitmap's bits, and ``own`` how many no other text has.
+    """
 
-    @F.arrow_udf("size long, shingles array<long>")
+    @F.arrow_udf("size long, marks array<long>, unmarked long, shingles array<long>")
     def describe(column: pa.Array) -> pa.Array:
         bags = [bag(t.as_py()) for t in column]
         ends = np.cumsum([0, *(len(shingles) for shingles, _ in bags)], dtype=np.int32)
         flat = np.concatenate([np.zeros(0, _U), *(shingles for shingles, _ in bags)]).view(np.int64)
-        sizes = pa.array([int(weights.sum()) for _, weights in bags], pa.int64())
-        return pa.StructArray.from_arrays([sizes, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["size", "shingles"])
+        sizes = np.array([weights.sum() for _, weights in bags], np.int64)
+        bitmaps = [marks(shingles) for shingles, _ in bags]
+        unmarked = sizes - np.array([np.bitwise_count(m.view(_U)).sum() for m in bitmaps], np.int64)
+        columns = [pa.array(sizes), pa.array(bitmaps, pa.list_(pa.int64())), pa.array(unmarked), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))]
+        return pa.StructArray.from_arrays(columns, ["size", "marks", "unmarked", "shingles"])
 
     described = checkpoint(texts.dropDuplicates(["rep"]).select("rep", describe("text").alias("d")).select("rep", "d.*"))
     holders = described.select("rep", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("rep").alias("rep"), F.count("*").alias("n"))
     own = holders.where("n = 1").groupBy("rep").agg(F.count("*").alias("own"))
-    return described.select("rep", "size").join(own, "rep", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    return checkpoint(described.drop("shingles").join(own, "rep", "left").withColumn("own", F.coalesce("own", F.lit(0))))
 
 
 def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", similar: float = SIMILAR) -> DataFrame:
@@ -212,7 +228,8 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", sim
     links = compared(bands.join(hubs, "band").where("rep != b").select(F.col("rep").alias("a"), "b")).where(alike).select("a", "b")
     # then, where that leaves several classes, the text with the fewest shingles of its own
     left = checkpoint(undecided(nearby_labels(links)).select("band", "rep"))
-    left = left.join(own_shingles(compared_texts.join(left.select("rep").distinct(), "rep", "left_semi")), "rep")
+    shapes = own_shingles(compared_texts.join(left.select("rep").distinct(), "rep", "left_semi"))
+    left = left.join(shapes.select("rep", "size", "own"), "rep")
     hubs = left.groupBy("band").agg(F.min(F.struct(F.col("own") / F.col("size"), "rep")).alias("hub")).select("band", F.col("hub.rep").alias("hub"))
     left = checkpoint(left.join(hubs, "band"))
     met = compared(left.where("rep != hub").select(F.col("rep").alias("a"), F.col("hub").alias("b")))
@@ -224,10 +241,15 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", sim
     known_parts = with_hub.where(F.col("size") - F.col("own") >= similar * F.col("size") - 1).select(
         "band", "rep", "size", F.coalesce("common", "size").alias("hub_part"), F.greatest(F.col("size") - F.col("own") - F.coalesce("common", "size"), F.lit(0)).alias("other_part")
     )
-    one = checkpoint(known_parts.join(undecided(labels), ["band", "rep"]))
+    words = [f"marks_{i}" for i in range(MARKS // 64)]
+    bitmaps = shapes.select("rep", "unmarked", *(F.get("marks", F.lit(i)).alias(w) for i, w in enumerate(words)))
+    one = checkpoint(known_parts.join(undecided(labels), ["band", "rep"]).join(bitmaps, "rep"))
     two = one.select("band", *(F.col(c).alias(f"b_{c}") for c in one.columns if c != "band"))
     most = F.least("hub_part", "b_hub_part") + F.least("other_part", "b_other_part")
     within_reach = most / (F.col("size") + F.col("b_size") - most) >= similar
+    # nor more than the bits that both set, and what either has beyond one shingle per bit
+    both_set = sum((F.bit_count(F.col(w).bitwiseAND(F.col(f"b_{w}"))) for w in words[1:]), F.bit_count(F.col(words[0]).bitwiseAND(F.col(f"b_{words[0]}"))))
+    within_reach &= both_set + F.least("unmarked", "b_unmarked") >= similar / (1 + similar) * (F.col("size") + F.col("b_size")) - 1e-6
     pairs = one.join(two, "band").where((F.col("rep") < F.col("b_rep")) & (F.col("label") != F.col("b_label")) & within_reach)
     new = compared(pairs.select(F.col("rep").alias("a"), F.col("b_rep").alias("b"))).where(alike).select("a", "b")
     if new.limit(1).count():
