@@ -44,6 +44,26 @@ def excursions(readings: DataFrame, limit: float = 0.2) -> DataFrame:
     )
 
 
+def judged(readings: DataFrame, limit: float = 0.2, least_neighbours: int = 5, minutes: int = 5) -> DataFrame:
+    """Readings with ``n_neighbours``, ``level`` and ``glitch``: whether each is a measuring fault.
+
+    ``readings`` holds each reading once.  Neighbours are the area's readings up to ``minutes`` before and after,
+    the reading itself included, and the level is their median.  A reading further than ``limit`` from it is a
+    fault if it has enough neighbours; when the whole grid deviates, the level does too.  Missing
+    readings stay, unjudged.  An area's readings are split by hour, and those near its ends are
+    sent to the next hour as well, so no task holds a whole area.
+    """
+    reach, hour = minutes * 60_000_000, 3_600_000_000
+    at = F.unix_micros("ts")
+    near = Window.partitionBy("area_id", "hour").orderBy(at).rangeBetween(-reach, reach)
+    shared = readings.where("va is not null").withColumn("hour", F.explode(F.sequence(F.floor((at - reach) / hour), F.floor((at + reach) / hour))))
+    levels = shared.withColumns({"n_neighbours": F.count("*").over(near), "level": F.percentile("va", F.lit(0.5)).over(near)})
+    seen = levels.where(F.col("hour") == F.floor(at / hour)).drop("hour")
+    glitch = (F.col("n_neighbours") >= least_neighbours) & (F.abs(F.col("va") - F.col("level")) > limit)
+    every = seen.unionByName(readings.where("va is null"), allowMissingColumns=True)
+    return every.withColumn("glitch", F.coalesce(glitch, F.lit(False)))
+
+
 def meter_agreement(readings: DataFrame, least_meters: int = 3) -> DataFrame:
     """How far each meter (area_id, device_id) strays from the median of all meters in the same minute, per UTC day.
 

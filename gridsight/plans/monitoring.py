@@ -9,14 +9,14 @@ from gridsight.operators.balance import sum_components
 from gridsight.operators.coupling import lag_correlations, netted
 from gridsight.operators.drift import feature_drift
 from gridsight.operators.features import feature_names
-from gridsight.operators.grid_frequency import excursions, meter_agreement
+from gridsight.operators.grid_frequency import excursions, judged, meter_agreement
 from gridsight.operators.joins import attach_zone
 from gridsight.operators.published import lags_as_published, settlement
 from gridsight.plans.common import current_rows, frequency
 from gridsight.plans.features import quarter_feature_table_job
 from gridsight.plans.timeline import CURRENT_ROWS_CTE
 from gridsight.schema import LABEL, LAGGED_COLUMNS, N_LAGS
-from gridsight.session import use_utc
+from gridsight.session import checkpoint, new_output_dir, use_utc
 from gridsight.sources import tables
 
 
@@ -55,6 +55,18 @@ def frequency_excursions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return excursions(metered.unionByName(recorded))
 
 
+def frequency_glitches_job(spark: SparkSession, tables_dir: str, clean_path: str | None = None) -> DataFrame:
+    """Readings that are measuring faults; all readings are written to ``clean_path``, faulty values as null.
+
+    One fault spoils the features of its quarter hour.  Without a path, a new folder in the warehouse is taken.
+    """
+    readings = frequency(spark, tables_dir).distinct()
+    found = checkpoint(judged(readings))
+    clean = found.withColumn("va", F.when(~F.col("glitch"), F.col("va"))).select(readings.columns)
+    clean.write.parquet(clean_path or new_output_dir(spark, "clean-frequency"))
+    return found.where("glitch").select("area_id", "ts", "device_id", "va", "received_at", "n_neighbours", "level")
+
+
 def meter_agreement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each meter strays from the synchronous grid, day by day."""
     return meter_agreement(frequency(spark, tables_dir).distinct())
@@ -123,6 +135,14 @@ SELECT area_id, timezone('UTC', min(ts)) AS start_ts, timezone('UTC', max(ts)) A
 FROM g WHERE n > 0 GROUP BY area_id, run
 """
 
+FREQUENCY_GLITCHES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM freq_samples),
+n AS (SELECT *, count(*) OVER near AS n_neighbours, median(va) OVER near AS level FROM r WHERE va IS NOT NULL AND NOT isnan(va)
+      WINDOW near AS (PARTITION BY area_id ORDER BY ts RANGE BETWEEN INTERVAL 5 MINUTES PRECEDING AND INTERVAL 5 MINUTES FOLLOWING))
+SELECT area_id, timezone('UTC', ts) AS ts, device_id, va, timezone('UTC', received_at) AS received_at, n_neighbours, level
+FROM n WHERE n_neighbours >= 5 AND abs(va - level) > 0.2
+"""
+
 METER_AGREEMENT_SQL = """
 WITH r AS (SELECT DISTINCT * FROM freq_samples WHERE va IS NOT NULL AND NOT isnan(va)),
 g AS (SELECT date_trunc('minute', ts) AS minute, median(va) AS grid FROM r GROUP BY minute HAVING count(DISTINCT (area_id, device_id)) >= 3),

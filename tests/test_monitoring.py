@@ -16,6 +16,7 @@ CASES = [
     (monitoring.lags_as_published_job, monitoring.LAGS_AS_PUBLISHED_SQL, ["area_id", "ts"]),
     (monitoring.imbalance_settlement_job, monitoring.IMBALANCE_SETTLEMENT_SQL, ["area_id", "month"]),
     (monitoring.frequency_excursions_job, monitoring.FREQUENCY_EXCURSIONS_SQL, ["area_id", "start_ts"]),
+    (monitoring.frequency_glitches_job, monitoring.FREQUENCY_GLITCHES_SQL, ["area_id", "ts", "device_id", "received_at", "va"]),
     (monitoring.meter_agreement_job, monitoring.METER_AGREEMENT_SQL, ["area_id", "device_id", "utc_date"]),
 ]
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -34,6 +35,22 @@ def test_smaller_side_is_netted_whole(spark):
     assert [r.netted for r in found.collect()] == [15.0, 5.0, -20.0, 0.0, 0.0]
 
 
+def test_lone_jump_is_a_glitch_and_a_lasting_deviation_is_not(spark):
+    # seconds from five minutes before the hour, so that neighbours lie in two hours
+    at = lambda area, values: [(area, START + dt.timedelta(minutes=55, seconds=75 * i), v, "x") for i, v in enumerate(values)]
+    rows = at(1, [50.0, 50.01, None, 50.01, 0.0, 50.02]) + at(2, [49.5] * 6) + at(3, [50.0, 50.0, 50.0, 0.0])
+    found = grid_frequency.judged(spark.createDataFrame(rows, "area_id long, ts timestamp, va double, note string"))
+    assert found.count() == len(rows)
+    assert [(r.area_id, r.va, r.n_neighbours, r.level) for r in found.where("glitch").collect()] == [(1, 0.0, 5, 50.01)]
+
+
+def test_clean_readings_keep_every_row(spark, odd_dir, tmp_path):
+    faults = monitoring.frequency_glitches_job(spark, odd_dir, str(tmp_path / "clean"))
+    clean, before = spark.read.parquet(str(tmp_path / "clean")), monitoring.frequency(spark, odd_dir).distinct()
+    assert clean.columns == before.columns and clean.count() == before.count()
+    assert clean.where("va is null").count() == before.where("va is null").count() + faults.count()
+
+
 def test_lags_reach_across_blocks(spark):
     rng = random.Random(9)
     rows = [(1, START + dt.timedelta(minutes=15 * q), rng.random(), 3.0) for q in range(60) if q % 7]
