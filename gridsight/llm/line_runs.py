@@ -149,5 +149,5 @@ def drop_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "te
     found = repeated_lines(docs, key=key, text=text, min_words=min_words).withColumnRenamed("lines", "dropped_lines")
     joined = docs.drop("dropped_lines").join(found, key, "left")
     changed = F.when(F.col("dropped_lines").isNotNull(), F.struct(F.col(text).alias("text"), F.col("dropped_lines").alias("dropped")))
-    result = joined.withColumn("_left", remaining(changed)).withColumn(text, F.coalesce("_left", text))
+    result = joined.withColumn(text, F.coalesce(remaining(changed), text))
     return result.withColumn("dropped_lines", F.coalesce("dropped_lines", F.array().cast("array<int>"))).select(*docs.drop("dropped_lines").columns, "dropped_lines")

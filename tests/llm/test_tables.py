@@ -112,6 +112,12 @@ def test_repeated_runs_of_lines(spark):
     assert rest[0].dropped_lines == [] and rest[1].dropped_lines and rest[2].text is None and rest[2].item == "extra"
 
 
+def test_line_removal_keeps_other_columns(spark):
+    docs = documents(spark, [text(random.Random(8), 60)] * 2).withColumn("_left", F.lit("mine")).withColumn("lines", F.lit(7))
+    rest = line_runs.drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(r["_left"], r.lines, r.text == "", r.dropped_lines) for r in rest] == [("mine", 7, False, []), ("mine", 7, True, [0])]
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(6)
     items = [text(rng, 30), text(rng, 12), "short item", "É one two", None, "", "..."]
