@@ -22,7 +22,7 @@ from gridsight.streaming.runner import run_file_stream
 STATS = {"dev_q80": "q80", "dev_q20": "q20", "dev_mean": "mean", "dev_std": "std", "n_samples": "count"}
 
 
-def stream_bucket_stats(spark: SparkSession, source: str, target: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
+def stream_bucket_stats(spark: SparkSession, source: str, target: str, checkpoint_dir: str, files_per_batch: int | None = 1) -> None:
     """Maintain bucket statistics at ``target`` (samples kept at ``{target}_samples``)."""
     use_utc(spark)
     samples_path = f"{target}_samples"
@@ -49,5 +49,5 @@ def frequency_stream_bucket_stats_job(spark: SparkSession, tables_dir: str) -> D
     """Stream ``freq_samples`` into fresh bucket statistics and return them."""
     use_utc(spark)
     out = new_output_dir(spark, "frequency-stream")
-    stream_bucket_stats(spark, tables.table_path(tables_dir, "freq_samples"), f"{out}/stats", f"{out}/progress")
+    stream_bucket_stats(spark, tables.table_path(tables_dir, "freq_samples"), f"{out}/stats", f"{out}/progress", files_per_batch=None)
     return store.read_table(spark, f"{out}/stats", drop=(store.DAY, "_version")).select("area_id", "ts", *STATS)

@@ -16,7 +16,7 @@ def run_file_stream(
     schema: T.StructType,
     handle: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     name: str | None = None,
 ) -> None:
     """Stream the Parquet files at ``source`` through ``handle(batch, batch_id)``.
@@ -24,8 +24,13 @@ def run_file_stream(
     Runs with an available-now trigger: every file present at the start is processed,
     ``files_per_batch`` at a time, then the query stops.  Progress is kept in
     ``checkpoint_dir``, so a rerun resumes after the last committed micro-batch.
+
+    Every micro-batch costs a merge into what is stored.  With None, all files that have come
+    since the last run are one micro-batch, so a backlog of many files costs one merge.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, source):
         # A single-file table: watch its folder, admitting only that file name.
         folder, name_only = source.rstrip("/").rsplit("/", 1)

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from gridsight.plans import frequency as fq
 from gridsight.plans import timeline as tl
@@ -108,3 +109,22 @@ def test_balance_stream_restart_neither_loses_nor_repeats(spark, odd_dir):
     balance.stream_balance(spark, watched, f"{out}/t", f"{out}/p")  # nothing new: no change
     got = store.read_table(spark, f"{out}/t").select(*[f.name for f in tables.S.BALANCE_SCHEMA.fields])
     assert_frames_match(got, duck(odd_dir, INGEST_BALANCE_QUARTERS_SQL), ["area_id", "ts"])
+
+
+@pytest.mark.parametrize(
+    "module, job, table, stored",
+    [
+        (frequency, "frequency_stream_bucket_stats_job", "freq_samples", "stats"),
+    ],
+)
+def test_a_backlog_of_files_costs_one_merge(spark, small_dir, tmp_path, monkeypatch, module, job, table, stored):
+    backlog = tmp_path / "tables"
+    backlog.mkdir()
+    for name in os.listdir(small_dir):
+        os.symlink(split_into_files(f"{small_dir}/{name}", 4) if name == f"{table}.parquet" else f"{small_dir}/{name}", backlog / name)
+    monkeypatch.setattr(module, "new_output_dir", lambda *_: str(tmp_path / "out"))
+    got = getattr(module, job)(spark, str(backlog))
+    assert len(list((tmp_path / "out" / stored).iterdir())) == 1
+    monkeypatch.setattr(module, "new_output_dir", lambda *_: str(tmp_path / "whole"))
+    whole = getattr(module, job)(spark, small_dir)
+    assert_frames_match(got, whole.toPandas(), ["area_id", "ts"])
