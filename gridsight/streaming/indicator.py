@@ -30,7 +30,7 @@ BOUNDS = "area_id long, first_ts timestamp, last_ts timestamp"
 
 
 def stream_indicator_features(
-    spark: SparkSession, source: str, zones: DataFrame, target: str, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, zones: DataFrame, target: str, checkpoint_dir: str, files_per_batch: int | None = 1
 ) -> None:
     """Maintain indicator features at ``target`` from the minute rows streamed from ``source``."""
     use_utc(spark)
@@ -74,5 +74,5 @@ def indicator_stream_features_job(spark: SparkSession, tables_dir: str) -> DataF
     use_utc(spark)
     out = new_output_dir(spark, "indicator-stream")
     zones = tables.area_zones(spark, tables_dir)
-    stream_indicator_features(spark, tables.table_path(tables_dir, "indicator_minutes"), zones, f"{out}/features", f"{out}/progress")
+    stream_indicator_features(spark, tables.table_path(tables_dir, "indicator_minutes"), zones, f"{out}/features", f"{out}/progress", files_per_batch=None)
     return store.read_table(spark, f"{out}/features", drop=(store.DAY, "_version")).select("area_id", "ts", "indicator")

@@ -115,6 +115,7 @@ def test_balance_stream_restart_neither_loses_nor_repeats(spark, odd_dir):
     "module, job, table, stored",
     [
         (frequency, "frequency_stream_bucket_stats_job", "freq_samples", "stats"),
+        (indicator, "indicator_stream_features_job", "indicator_minutes", "features"),
     ],
 )
 def test_a_backlog_of_files_costs_one_merge(spark, small_dir, tmp_path, monkeypatch, module, job, table, stored):
