@@ -11,7 +11,7 @@ from gridsight.sources import store, tables
 from gridsight.streaming.runner import run_file_stream
 
 
-def stream_balance(spark: SparkSession, source: str, target: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
+def stream_balance(spark: SparkSession, source: str, target: str, checkpoint_dir: str, files_per_batch: int | None = 1) -> None:
     """Upsert each micro-batch of balance deliveries into ``target`` (latest publication wins)."""
     use_utc(spark)
 
@@ -25,5 +25,5 @@ def balance_stream_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Stream ``balance_quarters`` into a fresh current table and return the table."""
     use_utc(spark)
     out = new_output_dir(spark, "balance-stream")
-    stream_balance(spark, tables.table_path(tables_dir, "balance_quarters"), f"{out}/table", f"{out}/progress")
+    stream_balance(spark, tables.table_path(tables_dir, "balance_quarters"), f"{out}/table", f"{out}/progress", files_per_batch=None)
     return store.read_table(spark, f"{out}/table").select(*[f.name for f in BALANCE_SCHEMA.fields])

@@ -114,6 +114,7 @@ def test_balance_stream_restart_neither_loses_nor_repeats(spark, odd_dir):
 @pytest.mark.parametrize(
     "module, job, table, stored",
     [
+        (balance, "balance_stream_upsert_job", "balance_quarters", "table"),
         (frequency, "frequency_stream_bucket_stats_job", "freq_samples", "stats"),
         (indicator, "indicator_stream_features_job", "indicator_minutes", "features"),
     ],
