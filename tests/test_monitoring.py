@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridsight.operators import coupling, drift, grid_frequency, published
+from gridsight.operators.coupling import pair_sums
 from gridsight.plans import monitoring
 from gridsight.schema import BALANCE_MEASURES
 from tests.compare import assert_frames_match, duck
@@ -127,3 +128,18 @@ def test_drift_equals_a_plain_comparison(spark):
     assert (found["gone"].n_train, found["gone"].mean_train, found["gone"].distance) == (0, None, None)
     simple = [spark.createDataFrame([(v,) for v in values], "x int") for values in ([1, 2, 3], [2, 3, 4])]
     assert drift.feature_drift(*simple, ["x"]).first().distance == pytest.approx(1 / 3)
+
+
+@pytest.mark.parametrize("constant", [0, 3000])
+def test_sliding_sums_equal_those_of_the_single_pairs(constant):
+    # made-up signals with gaps; the first values of one are all the same
+    random = np.random.default_rng(1)
+    signal, now = random.normal(size=3360), random.normal(size=2688)
+    signal[:constant] = 0.1
+    signal[random.random(3360) < 0.1], now[random.random(2688) < 0.1] = np.nan, np.nan
+    for lag, found in zip(range(2, 673), pair_sums(signal, now, 2, 672), strict=True):
+        past = signal[672 - lag :][:2688]
+        both = ~np.isnan(past) & ~np.isnan(now)
+        x, y = past[both], now[both]
+        assert found[:6] == pytest.approx([len(x), x.sum(), y.sum(), x @ x, y @ y, x @ y], abs=1e-9)
+        assert (found[6] < found[7], found[8] < found[9]) == (x.min() < x.max(), True)
