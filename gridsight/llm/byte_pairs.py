@@ -3,7 +3,7 @@
 A word starts as its bytes.  A segment tree over the ranks of its adjacent pairs holds in its
 root the leftmost pair of the lowest rank.  That pair is merged, the leaves beside it change,
 and so on until no pair is left that the vocabulary merges.  A word of n bytes thus takes
-n log n steps, however long it is.
+n log n steps, however long it is.  Short words do without the tree.
 """
 
 from __future__ import annotations
@@ -27,11 +27,28 @@ from tokenizers import Tokenizer
 MAX_WORDS, MAX_CHARS = 200_000, 40
 #: Stands for "no merge" in the tree, above every rank.
 NONE = 1 << 62
+#: Words of at most so many bytes are merged by looking over all their pairs, which is faster than a tree there.
+SHORT = 48
 
 #: The steps before the merges that are done here; other tokenizers are refused.
 NORMALIZERS, SPLITTERS = ["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]
 
 
+def merged_short(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
+    """What ``merged`` gives, in time that grows with the square of the length."""
+    pair, no = merges.get, (NONE, 0)
+    found = [pair(two, no) for two in pairwise(symbols)]
+    while found and (best := min(found)) is not no:
+        at = found.index(best)
+        symbols[at] = new = best[1]
+        del symbols[at + 1], found[at]
+        if at < len(found):
+            found[at] = pair((new, symbols[at + 1]), no)
+        if at:
+            found[at - 1] = pair((symbols[at - 1], new), no)
+    return symbols
+
+
 def merged(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
     """The symbols left after all merges; ``merges`` maps a pair to its rank and its new symbol."""
     n, pair = len(symbols), merges.get
@@ -118,7 +135,7 @@ class BytePairs:
             data = word.encode()
             symbols = [self.inner[b] for b in data]
             symbols[-1] = self.last[data[-1]]
-            symbols = merged(symbols, self.merges)
+            symbols = (merged_short if len(data) <= SHORT else merged)(symbols, self.merges)
             found = pack(f"<{len(symbols)}I", *symbols)
         if len(word) <= MAX_CHARS:
             if len(self.known) >= MAX_WORDS:

@@ -123,3 +123,12 @@ def test_merges_follow_the_lowest_rank_from_the_left():
     merges = {(1, 1): (0, 2), (2, 1): (1, 3), (2, 2): (2, 4)}
     assert byte_pairs.merged([1] * 5, merges) == [2, 3]
     assert byte_pairs.merged([1], merges) == [1] and byte_pairs.merged([], merges) == []
+
+
+def test_short_words_merge_as_long_ones_do():
+    numbers = np.random.default_rng(2)
+    pairs = [(a, b) for a in range(12) for b in range(12)]
+    merges = {pairs[at]: (rank, 2 + rank % 10) for rank, at in enumerate(numbers.permutation(len(pairs))[:90])}
+    for length in range(60):
+        word = numbers.integers(0, 12, length).tolist()
+        assert byte_pairs.merged_short(list(word), merges) == byte_pairs.merged(list(word), merges)
