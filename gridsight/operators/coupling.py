@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,27 +26,32 @@ def netted(rows: DataFrame) -> DataFrame:
     return sides.withColumn("netted", F.coalesce(F.col("imbalance") * share, F.lit(0.0))).drop("_over", "_under")
 
 
-def pair_sums(signal: np.ndarray, now: np.ndarray, first: int, last: int) -> np.ndarray:
-    """Per lag from ``first`` to ``last``: n, x, y, xx, yy, xy and the lowest and highest x and y of the pairs.
+def sliding_sums(first: int, last: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """``pair_sums`` for these lags; a function made here reaches workers that don't have this module."""
 
-    ``signal`` begins ``last`` places before ``now``; NaN makes no pair.  Every sum over pairs is a sliding
-    product.  A side whose squares show that it varies has infinite bounds; only others are looked at value by value.
-    """
-    known, there = ~np.isnan(signal), ~np.isnan(now)
-    past, here = np.where(known, signal, 0.0), np.where(there, now, 0.0)
-    # place j of a sliding product is the lag ``last`` - j
-    slide = lambda a, b: np.correlate(a[: len(a) - first].astype(float), b.astype(float), "valid")[::-1]
-    n, x, xx = (slide(a, there) for a in (known, past, past * past))
-    y, yy, xy = slide(known, here), slide(known, here * here), slide(past, here)
-    n = np.rint(n)
-    bounds = np.tile([-np.inf, np.inf, -np.inf, np.inf], (len(n), 1))
-    varies = lambda total, squares: n * squares - total * total > 1e-6 * n * squares
-    for at in np.flatnonzero(~(varies(x, xx) & varies(y, yy)) & (n > 0)):
-        begin = last - first - at
-        both = known[begin : begin + len(now)] & there
-        a, b = signal[begin : begin + len(now)][both], now[both]
-        bounds[at] = a.min(), a.max(), b.min(), b.max()
-    return np.column_stack([n, x, y, xx, yy, xy, bounds])
+    def pair_sums(signal: np.ndarray, now: np.ndarray) -> np.ndarray:
+        """Per lag from ``first`` to ``last``: n, x, y, xx, yy, xy and the lowest and highest x and y of the pairs.
+
+        ``signal`` begins ``last`` places before ``now``; NaN makes no pair.  Every sum over pairs is a sliding
+        product.  A side whose squares show that it varies has infinite bounds; only others are looked at value by value.
+        """
+        known, there = ~np.isnan(signal), ~np.isnan(now)
+        past, here = np.where(known, signal, 0.0), np.where(there, now, 0.0)
+        # place j of a sliding product is the lag ``last`` - j
+        slide = lambda a, b: np.correlate(a[: len(a) - first].astype(float), b.astype(float), "valid")[::-1]
+        n, x, xx = (slide(a, there) for a in (known, past, past * past))
+        y, yy, xy = slide(known, here), slide(known, here * here), slide(past, here)
+        n = np.rint(n)
+        bounds = np.tile([-np.inf, np.inf, -np.inf, np.inf], (len(n), 1))
+        varies = lambda total, squares: n * squares - total * total > 1e-6 * n * squares
+        for at in np.flatnonzero(~(varies(x, xx) & varies(y, yy)) & (n > 0)):
+            begin = last - first - at
+            both = known[begin : begin + len(now)] & there
+            a, b = signal[begin : begin + len(now)][both], now[both]
+            bounds[at] = a.min(), a.max(), b.min(), b.max()
+        return np.column_stack([n, x, y, xx, yy, xy, bounds])
+
+    return pair_sums
 
 
 def lag_correlations(rows: DataFrame, signals: list[str], first: int, last: int, *, label: str = "imbalance", block: int = 2688) -> DataFrame:
@@ -66,13 +71,14 @@ def lag_correlations(rows: DataFrame, signals: list[str], first: int, last: int,
     own = F.floor(F.col("quarter") / block)
     dealt = centred.withColumn("block", F.explode(F.array_distinct(F.array(own, F.floor((F.col("quarter") + last) / block)))))
     lags = np.arange(first, last + 1)
+    pair_sums = sliding_sums(first, last)
 
     def sums(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = pd.concat(parts)
         at = part["quarter"].to_numpy() - key[2] * block + last
         values = np.full((last + block, len(signals)), np.nan)
         values[at] = part[signals].to_numpy(float)
-        tables = [pair_sums(column, values[last:, signals.index(label)], first, last) for column in values.T]
+        tables = [pair_sums(column, values[last:, signals.index(label)]) for column in values.T]
         table = pd.DataFrame(np.concatenate(tables), columns=["n", "x", "y", "xx", "yy", "xy", "x_low", "x_high", "y_low", "y_high"])
         table.insert(0, "lag", np.tile(lags, len(signals)))
         table.insert(0, "signal", np.repeat(signals, len(lags)))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridsight.operators import coupling, drift, grid_frequency, published
-from gridsight.operators.coupling import pair_sums
+from gridsight.operators.coupling import sliding_sums
 from gridsight.plans import monitoring
 from gridsight.schema import BALANCE_MEASURES
 from tests.compare import assert_frames_match, duck
@@ -137,7 +137,7 @@ def test_sliding_sums_equal_those_of_the_single_pairs(constant):
     signal, now = random.normal(size=3360), random.normal(size=2688)
     signal[:constant] = 0.1
     signal[random.random(3360) < 0.1], now[random.random(2688) < 0.1] = np.nan, np.nan
-    for lag, found in zip(range(2, 673), pair_sums(signal, now, 2, 672), strict=True):
+    for lag, found in zip(range(2, 673), sliding_sums(2, 672)(signal, now), strict=True):
         past = signal[672 - lag :][:2688]
         both = ~np.isnan(past) & ~np.isnan(now)
         x, y = past[both], now[both]
