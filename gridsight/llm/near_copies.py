@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from gridsight.llm.components import components, nearby_labels
 from gridsight.operators.joins import checked_broadcast
-from gridsight.session import checkpoint
+from gridsight.session import checkpoint, rows_per_batch
 
 SHINGLE_WORDS = 5
 SIMILAR = 0.8
@@ -36,6 +36,8 @@ BANDS, BAND_SLOTS = 20, 5
 SLOTS = BANDS * BAND_SLOTS
 #: Bits of the bitmap of a text's shingles.  Texts with more shingles fill it, and are then compared more often.
 MARKS = 2048
+#: Texts, or pairs of them, that a Python worker is given at once.
+BATCH_ROWS = 1000
 
 _WORD = re.compile(r"\w+")
 _U = np.uint64
@@ -45,7 +47,7 @@ class _WordHashes(dict):
     """Word -> 64-bit hash, remembered for words met before."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 200_000:
+        if len(self) > 20_000:
             self.clear()
         self[word] = value = xxhash.xxh64_intdigest(word)
         return value
@@ -151,6 +153,12 @@ def fingerprints(docs: DataFrame, *, key: str = "doc_id", text: str = "text") ->
     return docs.where(F.col(text).isNotNull()).select(key, describe(text).alias("f")).select(key, "f.bag", "f.bands")
 
 
+def described(rows: DataFrame) -> DataFrame:
+    """A checkpoint of rows that a function of this module works out from texts, a few at a time."""
+    with rows_per_batch(rows.sparkSession, BATCH_ROWS):
+        return checkpoint(rows)
+
+
 def marks(shingles: np.ndarray) -> np.ndarray:
     """A bitmap in 64-bit numbers: every shingle sets the bit of its hash."""
     bits = np.zeros(MARKS, np.uint8)
@@ -176,10 +184,10 @@ def own_shingles(texts: DataFrame) -> DataFrame:
         columns = [pa.array(sizes), pa.array(bitmaps, pa.list_(pa.int64())), pa.array(unmarked), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))]
         return pa.StructArray.from_arrays(columns, ["size", "marks", "unmarked", "shingles"])
 
-    described = checkpoint(texts.dropDuplicates(["rep"]).select("rep", describe("text").alias("d")).select("rep", "d.*"))
-    holders = described.select("rep", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("rep").alias("rep"), F.count("*").alias("n"))
+    bags = described(texts.dropDuplicates(["rep"]).select("rep", describe("text").alias("d")).select("rep", "d.*"))
+    holders = bags.select("rep", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("rep").alias("rep"), F.count("*").alias("n"))
     own = holders.where("n = 1").groupBy("rep").agg(F.count("*").alias("own"))
-    return checkpoint(described.drop("shingles").join(own, "rep", "left").withColumn("own", F.coalesce("own", F.lit(0))))
+    return checkpoint(bags.drop("shingles").join(own, "rep", "left").withColumn("own", F.coalesce("own", F.lit(0))))
 
 
 def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", similar: float = SIMILAR) -> DataFrame:
@@ -191,7 +199,7 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", sim
     without words share one only if they are equal.  Keys are integers; rows with equal keys are
     copies of one document, which are all returned but count once.
     """
-    known = checkpoint(fingerprints(docs, key=key, text=text).withColumnRenamed(key, "doc"))
+    known = described(fingerprints(docs, key=key, text=text).withColumnRenamed(key, "doc"))
     # equal bags are one text from here on
     texts = known.groupBy("bag").agg(F.min("doc").alias("rep"))
     members = checkpoint(known.select("doc", "bag").join(texts, "bag").select("doc", "rep"))
@@ -214,7 +222,7 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", sim
         """(a, b, common, similarity) of each distinct pair (a, b)."""
         side = lambda name: compared_texts.select(F.col("rep").alias(name), F.col("text").alias(f"{name}_text"))
         both = pairs.distinct().join(side("b"), "b").join(side("a"), "a")
-        return checkpoint(both.select("a", "b", compare("a_text", "b_text").alias("c")).select("a", "b", "c.*"))
+        return described(both.select("a", "b", compare("a_text", "b_text").alias("c")).select("a", "b", "c.*"))
 
     def undecided(labels: DataFrame) -> DataFrame:
         """(band, rep, label) of the bands whose members aren't all of one class yet."""
