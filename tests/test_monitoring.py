@@ -130,6 +130,18 @@ def test_drift_equals_a_plain_comparison(spark):
     assert drift.feature_drift(*simple, ["x"]).first().distance == pytest.approx(1 / 3)
 
 
+def test_drift_is_exact_with_more_values_than_ranges(spark):
+    # made-up values with many ties, NaN (above all others) and infinities
+    random = np.random.default_rng(3)
+    sides = [np.concatenate([random.normal(m, 1, 3000).round(3), np.full(400, 0.5), [np.nan, np.inf, -np.inf]]) for m in (0, 0.1)]
+    tables = [spark.createDataFrame([(float(x),) for x in side], "x double") for side in sides]
+    _, ranks = np.unique(np.concatenate(sides), return_inverse=True)
+    counts = [np.bincount(r, minlength=ranks.max() + 1) for r in np.split(ranks, 2)]
+    expected = np.abs(np.cumsum(counts[0]) / len(sides[0]) - np.cumsum(counts[1]) / len(sides[1])).max()
+    assert len(counts[0]) > drift.RANGES
+    assert drift.feature_drift(*tables, ["x"]).first().distance == pytest.approx(expected, abs=1e-12)
+
+
 @pytest.mark.parametrize("constant", [0, 3000])
 def test_sliding_sums_equal_those_of_the_single_pairs(constant):
     # made-up signals with gaps; the first values of one are all the same
